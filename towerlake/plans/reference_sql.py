@@ -42,8 +42,12 @@ def reference_sql(name: str, **params: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _read(name)
+    body = "\n".join(line for line in _read(name).splitlines()
+                     if not line.lstrip().startswith("--")).strip()
     if order:
         ctes = ",\n".join(f"{n} AS (\n{_read(n).strip()}\n)" for n in order)
-        body = f"WITH {ctes}\n{body.strip()}"
+        if body[:5].upper() == "WITH ":
+            body = f"WITH {ctes},\n{body[5:]}"
+        else:
+            body = f"WITH {ctes}\n{body}"
     return string.Template(body).safe_substitute(**params)

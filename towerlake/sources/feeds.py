@@ -33,6 +33,15 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables: str, name: str) -> str:
+    """Streaming path of one dump table: an exact-name glob in its folder.
+
+    A streaming file source needs a folder or a glob; ``{name.parquet}``
+    matches exactly that file (or folder) and nothing else.
+    """
+    return f"{tables.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables, name))
@@ -45,7 +54,7 @@ def read_feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Streaming read of a folder (or file) of message-dump Parquet files.
+    """Streaming read of a folder (or glob) of message-dump Parquet files.
 
     This stands in for a Kafka source offline: the columns match what the
     Kafka source gives after renaming (``partition`` to ``partition_id``,
