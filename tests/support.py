@@ -18,17 +18,37 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck_query(sql: str, tables: str):
+def duck_query(sql: str, tables: str, time_zone: str = "UTC", with_types: bool = False):
     """Run reference SQL in DuckDB with the raw tables registered as views."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in RAW_TABLES:
         path = os.path.join(tables, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    return columns, cur.fetchall()
+    rel = con.sql(sql)
+    columns = list(rel.columns)
+    types = [str(t) for t in rel.types]
+    rows = rel.fetchall()
+    return (columns, rows, types) if with_types else (columns, rows)
+
+
+_SPARK_TO_DUCK = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
+                  "float": "FLOAT", "timestamp": "TIMESTAMP", "date": "DATE",
+                  "boolean": "BOOLEAN", "smallint": "SMALLINT", "tinyint": "TINYINT"}
+
+
+def type_mismatches(spark_df, columns, types) -> list[str]:
+    """Columns whose Spark and DuckDB types differ."""
+    duck = dict(zip(columns, types))
+    out = []
+    for field in spark_df.schema.fields:
+        st = field.dataType.simpleString()
+        want = _SPARK_TO_DUCK.get(st, st.upper())
+        got = duck.get(field.name)
+        if got is not None and got != want:
+            out.append(f"{field.name}: spark {st} vs sql {got}")
+    return out
 
 
 def _norm(value):
@@ -62,10 +82,14 @@ def spark_rows(df):
     return list(df.columns), [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, sql: str, tables: str) -> int:
+def assert_same_rows(spark_df, sql: str, tables: str, time_zone: str = "UTC",
+                     check_types: bool = False) -> int:
     """Spark result and reference SQL must hold the same multiset of rows."""
     s_cols, s_rows = spark_rows(spark_df)
-    d_cols, d_rows = duck_query(sql, tables)
+    d_cols, d_rows, d_types = duck_query(sql, tables, time_zone, with_types=True)
+    if check_types:
+        bad = type_mismatches(spark_df, d_cols, d_types)
+        assert not bad, f"column types differ: {bad}"
     assert sorted(s_cols) == sorted(d_cols), (s_cols, d_cols)
     left = normalized_rows(s_cols, s_rows, s_cols)
     right = normalized_rows(d_cols, d_rows, s_cols)

@@ -1,5 +1,5 @@
 -- Distinct call messages with the landing rules applied (DuckDB dialect).
-SELECT partition_id, msg_offset, broker_ts, payload,
+SELECT partition_id, msg_offset, timezone('UTC', broker_ts) AS broker_ts, payload,
   CASE
     WHEN payload IS NULL OR length(payload) = 0 THEN 'empty'
     WHEN j IS NULL THEN 'malformed'

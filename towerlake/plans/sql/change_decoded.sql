@@ -1,5 +1,5 @@
 -- Distinct change messages of the captured topics with envelope and image checks.
-SELECT topic, partition_id, msg_offset, broker_ts, payload, j, a, b,
+SELECT topic, partition_id, msg_offset, timezone('UTC', broker_ts) AS broker_ts, payload, j, a, b,
   coalesce(j->>'$.op', 'None') AS op,
   epoch_ms(try_cast(j->>'$.ts_ms' AS BIGINT)) AS ts_ms,
   CASE

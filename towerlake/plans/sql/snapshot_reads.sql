@@ -2,4 +2,4 @@ SELECT subscriber_id, coalesce(name, 'NULL') AS name, coalesce(phone_number, 'NU
        coalesce(plan_type, 'NULL') AS plan_type, coalesce(region, 'NULL') AS region, join_date,
        coalesce(status, 'NULL') AS status, 'r' AS op, TIMESTAMP '${snapshot_at}' AS ts_ms
 FROM subscriber_snapshot
-WHERE snapshot_at = CAST(TIMESTAMP '${snapshot_at}' AS TIMESTAMPTZ)
+WHERE timezone('UTC', snapshot_at) = TIMESTAMP '${snapshot_at}'
