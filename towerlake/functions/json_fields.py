@@ -9,7 +9,7 @@ arrays, scalars, blank text) parses to a null map.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,20 @@ def text_or_default(m: Column, key: str, default: str | None,
     if empty_is_missing:
         missing = missing | (value == F.lit(""))
     return F.when(missing, F.lit(default)).otherwise(value)
+
+
+def parsed_once(decoded: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Make decoded columns a boundary that later filters stay above.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    derives it by substituting the expression -- for decoded messages that
+    means parsing the JSON again inside the filter, in the scan stage.
+    Emitting the decoded columns through a one-element ``inline`` (a
+    generator) keeps filters on them above it: every payload is parsed once,
+    and the filter still runs before the next shuffle.  ``passthrough``
+    columns (raw columns such as the topic) bypass the generator, so filters
+    on them still reach the Parquet scan.
+    """
+    derived = [c for c in decoded.columns if c not in passthrough]
+    return decoded.select(*passthrough,
+                          F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))

@@ -43,6 +43,7 @@ from towerlake.functions import (
     from_epoch_us,
     int_from_text,
     json_map,
+    parsed_once,
     text_or_default,
 )
 from towerlake.sources import distinct_messages
@@ -184,20 +185,27 @@ def decode_changes(feed: DataFrame) -> DataFrame:
                .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
                .when(is_delete, F.lit("deleted"))
                .otherwise(F.lit("accepted")))
-    return (with_images
-            .withColumn("reject_reason", F.when(captured, reason))
-            .withColumn("outcome", outcome)
-            .select("topic", "partition_id", "msg_offset", "broker_ts", "outcome",
-                    "reject_reason",
-                    F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
-                    "op", from_epoch_ms(F.col("capture_ts_ms")).alias("ts_ms"),
-                    "capture_ts_ms", "source_ts_ms",
-                    F.col("_after").alias("after"), "before"))
+    decoded = (with_images
+               .withColumn("reject_reason", F.when(captured, reason))
+               .withColumn("outcome", outcome)
+               .select("topic", "partition_id", "msg_offset", "broker_ts", "outcome",
+                       "reject_reason",
+                       F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
+                       "op", from_epoch_ms(F.col("capture_ts_ms")).alias("ts_ms"),
+                       "capture_ts_ms", "source_ts_ms",
+                       F.col("_after").alias("after"), "before"))
+    return parsed_once(decoded, ("topic", "partition_id", "msg_offset", "broker_ts"))
 
 
 def decoded_changes(feed: DataFrame) -> DataFrame:
-    """Decode a change dump and keep one row per distinct message."""
-    return distinct_messages(decode_changes(feed))
+    """Decode a change dump, one row per distinct message.
+
+    Repeated dump rows are removed before decoding (the decoded row images
+    are maps, which cannot be compared), keeping only the columns decoding
+    needs.
+    """
+    raw = feed.select("topic", "partition_id", "msg_offset", "broker_ts", "payload")
+    return decode_changes(distinct_messages(raw))
 
 
 def table_changes(decoded: DataFrame, table: ChangeTable, keep_meta: bool = True) -> DataFrame:

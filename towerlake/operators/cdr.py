@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.functions import json_map, parse_call_time, text_or_default
+from towerlake.functions import json_map, parse_call_time, parsed_once, text_or_default
 from towerlake.sources import distinct_messages
 
 CDR_INT_FIELDS = ("subscribers_id", "duration_sec", "tower_id")
@@ -36,6 +36,8 @@ CALL_COLUMNS = ["call_id", "subscribers_id", "call_start", "call_end", "duration
 HOT_COLUMNS = ["partition_id", "msg_offset"] + CALL_COLUMNS
 
 _TYPED_SCHEMA = "subscribers_id int, duration_sec int, tower_id int"
+# Message columns carried unchanged through decoding.
+RAW_COLUMNS = ("topic", "partition_id", "msg_offset", "broker_ts")
 
 
 def _bad_number(m: Column, typed: Column, field: str) -> Column:
@@ -87,7 +89,7 @@ def decode_cdr(messages: DataFrame, keep_payload: str = "rejects") -> DataFrame:
         columns.append(F.when(~ok, F.col("payload")).alias("payload"))
     elif keep_payload != "none":
         raise ValueError(f"keep_payload must be all, rejects or none, not {keep_payload!r}")
-    return staged.select(*columns)
+    return parsed_once(staged.select(*columns), RAW_COLUMNS)
 
 
 def decoded_messages(feed: DataFrame) -> DataFrame:

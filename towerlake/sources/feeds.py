@@ -47,9 +47,26 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is the costly step of every job over the dumps.  A large
+    dump scans as many splits and decodes in parallel as it is; a dump
+    written as one row group scans as one split, so its rows are first dealt
+    round-robin to all cores.  Large inputs never take the extra shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect)
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Batch read of a message dump with the fixed feed schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables, name))
+    return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(table_path(tables, name)))
 
 
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -94,8 +111,13 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topics: list[str],
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: drop repeated dump rows of the same message.
 
-    Repeated rows are equal in every column, so any survivor is right.  The
-    shuffle is keyed on the message identity, which spreads evenly however
-    skewed the payload contents are.
+    Repeated rows of a message are equal in every column, so removing
+    duplicate rows is the same as keeping one row per message key -- and
+    because every column is then a grouping key, row filters applied later
+    (a day, a topic, accepted messages only) are pushed below the shuffle,
+    and the de-duplication runs as a hash aggregation.  The shuffle is keyed
+    on the whole row, which includes the message identity, so it spreads
+    evenly however skewed the contents are.  Select the needed columns
+    first: only they travel through the shuffle.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
