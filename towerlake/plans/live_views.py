@@ -19,6 +19,11 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def _dump_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return feeds.stream_feed(spark, feeds.stream_path(tables, name),
+                             spread_to=feeds.spread_for_stream(spark, tables, name))
+
+
 def _folder(spark: SparkSession, name: str) -> tuple[str, str]:
     root = run_folder(spark, name)
     return f"{root}/table", f"{root}/checkpoint"
@@ -27,7 +32,7 @@ def _folder(spark: SparkSession, name: str) -> tuple[str, str]:
 def live_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Gold metrics of every tower-hour, kept current from the call stream."""
     path, checkpoint = _folder(spark, "live-hourly")
-    source = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CDR_FEED))
+    source = _dump_stream(spark, tables, feeds.CDR_FEED)
     _await(live.start_live_hourly(spark, source, views.current_subscribers(spark, tables),
                                   views.current_towers(spark, tables), path, checkpoint))
     return spark.read.parquet(path).select(*GOLD_COLUMNS, "call_date")
@@ -36,7 +41,7 @@ def live_hourly(spark: SparkSession, tables: str) -> DataFrame:
 def live_region_load(spark: SparkSession, tables: str) -> DataFrame:
     """Calls per tower region in sliding 15-minute windows, from the call stream."""
     path, checkpoint = _folder(spark, "live-region-load")
-    source = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CDR_FEED))
+    source = _dump_stream(spark, tables, feeds.CDR_FEED)
     _await(live.start_live_region_load(spark, source, views.current_towers(spark, tables),
                                        path, checkpoint))
     return spark.read.parquet(path).select("tower_region", "window_start", "window_end",
@@ -46,7 +51,7 @@ def live_region_load(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_calls_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each call once, from the call stream, with redeliveries removed."""
     path, checkpoint = _folder(spark, "dedup-calls")
-    source = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CDR_FEED))
+    source = _dump_stream(spark, tables, feeds.CDR_FEED)
     _await(live.start_dedup_calls(spark, source, path, checkpoint))
     return spark.read.parquet(path).drop("bucket")
 
@@ -55,7 +60,7 @@ def billing_alerts(spark: SparkSession, tables: str,
                    cutoff: str = "2026-03-02 00:00:00") -> DataFrame:
     """Bills above twice the subscriber's historical mean, from the change stream."""
     path, checkpoint = _folder(spark, "billing-alerts")
-    source = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CHANGE_FEED))
+    source = _dump_stream(spark, tables, feeds.CHANGE_FEED)
     _await(live.start_billing_alerts(spark, source, views.current_bills(spark, tables),
                                      path, checkpoint, cutoff))
     return spark.read.parquet(path).select("bill_id", "subscriber_id", "amount", "bill_date",
@@ -65,7 +70,7 @@ def billing_alerts(spark: SparkSession, tables: str,
 def live_subscriber_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Session windows (30-minute gap) of each subscriber's calls, from the call stream."""
     path, checkpoint = _folder(spark, "live-sessions")
-    source = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CDR_FEED))
+    source = _dump_stream(spark, tables, feeds.CDR_FEED)
     _await(live.start_subscriber_sessions(spark, source, path, checkpoint))
     return spark.read.parquet(path).select("subscribers_id", "session_start", "session_end",
                                            "calls")

@@ -69,18 +69,36 @@ def read_feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(table_path(tables, name)))
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
+def spread_for_stream(spark: SparkSession, tables: str, name: str) -> int | None:
+    """Cores to deal a dump stream's rows to, or None when its files already
+    give every core a split (the batch scan of the same dump decides)."""
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        splits = read_feed_plain(spark, tables, name).rdd.getNumPartitions()
+    except Exception:
+        return None
+    return cores if splits < cores else None
+
+
+def read_feed_plain(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables, name))
+
+
+def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                spread_to: int | None = None) -> DataFrame:
     """Streaming read of a folder (or glob) of message-dump Parquet files.
 
     This stands in for a Kafka source offline: the columns match what the
     Kafka source gives after renaming (``partition`` to ``partition_id``,
     ``offset`` to ``msg_offset``, ``timestamp`` to ``broker_ts``).
+    ``spread_to`` deals each micro-batch round-robin to that many tasks
+    before decoding, for sources with fewer splits than cores.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def kafka_feed(spark: SparkSession, bootstrap_servers: str, topics: list[str],
