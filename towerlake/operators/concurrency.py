@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlake.session import shared_dir
+
 
 def call_events(calls: DataFrame, keys: list[str]) -> DataFrame:
     """Net +1/-1 events per key and second: ``keys``, ``t``, ``delta``."""
@@ -84,9 +86,13 @@ def over_capacity_periods(calls: DataFrame, capacity: DataFrame, key: str) -> Da
         F.coalesce(F.sum("_day_ends").over(earlier), F.lit(0)).alias("_end_offset"))
     inside = Window.partitionBy(key, "_day").orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    # Stored once: the starts, the ends and the peaks below all read it.
+    shared_dir(calls.sparkSession)
     numbered = (flagged.join(offsets, [key, "_day"])
                 .withColumn("_run", F.col("_start_offset") + F.sum("_start").over(inside))
-                .withColumn("_end_no", F.col("_end_offset") + F.sum("_end").over(inside)))
+                .withColumn("_end_no", F.col("_end_offset") + F.sum("_end").over(inside))
+                .select(key, "t", "active", "capacity", "_over", "_start", "_end", "_run",
+                        "_end_no")).checkpoint()
     starts = numbered.where(F.col("_start") == 1).select(
         key, "_run", F.col("t").alias("breach_start"), "capacity")
     ends = numbered.where(F.col("_end") == 1).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from towerlake.operators.features import BILLING_COLUMNS, USAGE_COLUMNS, subscriber_features
 from towerlake.plans import views
+from towerlake.session import shared_dir
 
 SEGMENTS = 5
 SEED = 7
@@ -31,8 +32,14 @@ SKEWED = ["calls", "total_seconds", "avg_duration", "calls_per_day", "towers_use
 
 
 def segment_subscribers(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
-    """K-means segments over standardized usage, mobility and spend features."""
-    feats = _log1p(features, SKEWED)
+    """K-means segments over standardized usage, mobility and spend features.
+
+    K-means passes over its input once per iteration, so the features are
+    checkpointed first: every pass then reads stored rows instead of
+    recomputing the calls and bills behind them.
+    """
+    shared_dir(features.sparkSession)
+    feats = _log1p(features, SKEWED).checkpoint()
     inputs = [f"log_{c}" if c in SKEWED else c for c in USAGE_COLUMNS + BILLING_COLUMNS]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
