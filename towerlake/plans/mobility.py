@@ -74,3 +74,23 @@ def tower_rank(spark: SparkSession, tables: str) -> DataFrame:
     pairs = tower_handover_pairs(spark, tables)
     ranks = pagerank(pairs, "from_tower", "to_tower", "handovers")
     return ranks.select(F.col("node").cast("int").alias("tower_id"), "rank")
+
+
+def subscriber_home_towers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each subscriber's home tower -- the tower with most of its silver calls,
+    the lowest tower id on ties -- with its share of the subscriber's calls,
+    for coverage planning.
+
+    Two grouped aggregations: calls per (subscriber, tower), then the
+    largest (calls, -tower) per subscriber with ``max`` over a struct, so a
+    heavy subscriber is pre-aggregated like any other.
+    """
+    per_tower = (views.silver(spark, tables, None)
+                 .groupBy("subscribers_id", "tower_id").agg(F.count(F.lit(1)).alias("n")))
+    best = (per_tower.groupBy("subscribers_id")
+            .agg(F.max(F.struct("n", (-F.col("tower_id")).alias("neg_tower"))).alias("_b"),
+                 F.sum("n").alias("calls")))
+    return best.select(
+        "subscribers_id", (-F.col("_b.neg_tower")).cast("int").alias("home_tower"),
+        F.col("_b.n").alias("home_calls"), F.col("calls").cast("long").alias("calls"),
+        (F.col("_b.n") / F.col("calls")).cast("double").alias("home_share"))
