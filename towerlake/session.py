@@ -15,12 +15,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def cluster_settings(executor_cores_total: int) -> dict[str, str]:
+    """Suggested settings for large clusters reading tens of terabytes.
+
+    Shuffles start wide (about three partitions per core) and adaptive
+    execution coalesces them to ~256 MB; scan splits are 256 MB; hot join
+    keys are split by adaptive skew handling; state of the live views lives
+    in RocksDB rather than on the JVM heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * executor_cores_total)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def build_session(app_name: str = "towerlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
