@@ -36,3 +36,23 @@ def test_late_call_bridges_two_sessions(spark):
     rows = spark.read.parquet(path).collect()
     assert [(r["session_start"], r["session_end"], r["calls"]) for r in rows] == [
         (dt.datetime(2024, 1, 2, 10, 0), dt.datetime(2024, 1, 2, 11, 10), 3)]
+
+
+def test_dedup_keeps_the_earliest_message_across_batches(spark):
+    work = tempfile.mkdtemp(prefix="towerlake-dedup-")
+    src, path, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    uid = "00000000-0000-4000-8000-00000000000A"          # made up for the test
+    t = dt.datetime(2024, 1, 2, 12, 0, 0)
+
+    def batch(folder, offset, when, tower):
+        body = json.dumps({"call_id": uid, "subscribers_id": 1, "call_start": "2024-01-02T11:00:00",
+                           "duration_sec": 5, "tower_id": tower})
+        feed(spark, "telecom.cdr", [body], start_offset=offset,
+             broker_ts=[when]).write.parquet(f"{src}/{folder}")
+        live.start_dedup_calls(spark, feeds.stream_feed(spark, src + "/*"), path,
+                               ckpt).awaitTermination()
+        return [(r["msg_offset"], r["tower_id"]) for r in live.first_messages(spark, path).collect()]
+
+    assert batch("1", 10, t, 1) == [(10, 1)]
+    assert batch("2", 11, t + dt.timedelta(hours=1), 2) == [(10, 1)]       # later redelivery
+    assert batch("3", 5, t - dt.timedelta(hours=1), 3) == [(5, 3)]         # earlier message wins

@@ -53,7 +53,7 @@ def dedup_calls_stream(spark: SparkSession, tables: str) -> DataFrame:
     path, checkpoint = _folder(spark, "dedup-calls")
     source = _dump_stream(spark, tables, feeds.CDR_FEED)
     _await(live.start_dedup_calls(spark, source, path, checkpoint))
-    return spark.read.parquet(path).drop("bucket")
+    return live.first_messages(spark, path)
 
 
 def billing_alerts(spark: SparkSession, tables: str,

@@ -21,7 +21,7 @@ from towerlake.operators.metrics import COUNTED_TYPES, GOLD_COLUMNS
 from towerlake.plans.billing import billing_alert_history
 from towerlake.session import use_utc
 from towerlake.sources.feeds import MESSAGE_KEY
-from towerlake.streaming.sinks import replace_rows
+from towerlake.streaming.sinks import append_epochs, replace_rows
 
 COPY_HORIZON = "1 day"
 
@@ -100,24 +100,36 @@ def _bucket(col: str, buckets: int = 16):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("bucket")
 
 
+DEDUP_ORDER = ("broker_ts", "partition_id", "msg_offset")
+DEDUP_COLUMNS = ("subscribers_id", "call_start", "call_end", "duration_sec", "call_type",
+                 "tower_id")
+
+
 def start_dedup_calls(spark: SparkSession, source: DataFrame, path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Each UUID call id once: the message with the smallest (broker time,
-    partition, offset) among those carrying it (ids compared lower-cased)."""
+    partition, offset) among those carrying it (ids compared lower-cased).
+
+    The state keeps the smallest message per id; every micro-batch appends
+    the current minimum of the ids it touched (a redelivery repeats an
+    unchanged row, an earlier message replaces it).  ``first_messages``
+    reads the table back as one row per id.
+    """
     use_utc(spark)
     calls = (live_calls(source, require_start=False).where(is_uuid("call_id"))
              .withColumn("call_id", F.lower("call_id")))
     first = (calls.groupBy("call_id")
-             .agg(F.min(F.struct("broker_ts", "partition_id", "msg_offset", "subscribers_id",
-                                 "call_start", "call_end", "duration_sec", "call_type",
-                                 "tower_id")).alias("_m")))
-    sink = replace_rows(path, ["call_id"], ["bucket"],
-                        lambda b: b.select(F.col("_m.partition_id").alias("partition_id"),
-                                           F.col("_m.msg_offset").alias("msg_offset"),
-                                           "call_id", "_m.subscribers_id", "_m.call_start",
-                                           "_m.call_end", "_m.duration_sec", "_m.call_type",
-                                           "_m.tower_id", _bucket("call_id")))
-    return _start(first, path, checkpoint, sink, available_now)
+             .agg(F.min(F.struct(*DEDUP_ORDER, *DEDUP_COLUMNS)).alias("_m")))
+    return _start(first, path, checkpoint, append_epochs(path), available_now)
+
+
+def first_messages(spark: SparkSession, path: str) -> DataFrame:
+    """One row per call id from the appended minima: the smallest of them."""
+    rows = spark.read.parquet(path)
+    best = rows.groupBy("call_id").agg(F.min("_m").alias("_m"))
+    return best.select(F.col("_m.partition_id").alias("partition_id"),
+                       F.col("_m.msg_offset").alias("msg_offset"), "call_id",
+                       *[F.col(f"_m.{c}").alias(c) for c in DEDUP_COLUMNS])
 
 
 def start_billing_alerts(spark: SparkSession, source: DataFrame, bills: DataFrame,
@@ -160,8 +172,11 @@ def start_subscriber_sessions(spark: SparkSession, source: DataFrame, path: str,
 
     use_utc(spark)
     changes = session_changes(live_calls(source), gap_seconds)
-    sink = replace_rows(path, ["subscribers_id", "session_start"], ["bucket"],
+    # Partitioned by the session's start day: new calls, merges and the
+    # tombstones of absorbed sessions touch recent days only.
+    sink = replace_rows(path, ["subscribers_id", "session_start"], ["session_date"],
                         lambda b: b.select("subscribers_id", "session_start", "session_end",
-                                           "calls", _bucket("subscribers_id"),
+                                           "calls", F.to_date("session_start").alias(
+                                               "session_date"),
                                            F.col("deleted").alias("_drop")))
     return _start(changes, path, checkpoint, sink, available_now)

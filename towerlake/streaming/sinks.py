@@ -51,3 +51,17 @@ def replace_rows(path: str, key_cols: list[str], partition_cols: list[str],
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
     return write
+
+
+def append_epochs(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """Build a ``foreachBatch`` function writing each micro-batch to its own
+    ``batch_id=<epoch>`` folder (overwritten on replay, so never doubled).
+
+    Writes cost the batch, not the table; readers combine the epochs.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = prepare(batch) if prepare else batch
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={epoch_id}")
+
+    return write
