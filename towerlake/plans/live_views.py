@@ -4,7 +4,6 @@ up into a fresh stored table and returns that table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from towerlake.operators.metrics import GOLD_COLUMNS
 from towerlake.plans import views

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions import is_uuid
 from towerlake.operators import enrich
 from towerlake.operators.cdc import CAPTURED_TOPICS, SUBSCRIBERS, table_deletes
 from towerlake.plans import dimensions, views
