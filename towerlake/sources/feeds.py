@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from towerlake.session import use_utc
+
 MESSAGE_KEY = ["topic", "partition_id", "msg_offset"]
 
 FEED_SCHEMA = T.StructType([
@@ -43,7 +45,8 @@ def stream_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables>/<name>.parquet``."""
+    """Read one Parquet table ``<tables>/<name>.parquet`` (in a UTC session)."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables, name))
 
 
@@ -65,7 +68,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Batch read of a message dump with the fixed feed schema."""
+    """Batch read of a message dump with the fixed feed schema (in a UTC session)."""
+    use_utc(spark)
     return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(table_path(tables, name)))
 
 
@@ -94,6 +98,7 @@ def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     ``spread_to`` deals each micro-batch round-robin to that many tasks
     before decoding, for sources with fewer splits than cores.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
