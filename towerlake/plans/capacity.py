@@ -62,3 +62,53 @@ def flag_traffic_spikes(gold: DataFrame, baseline_seconds: int = ALERT_BASELINE_
 def usage_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic spikes over the gold rows of every day."""
     return flag_traffic_spikes(views.gold(spark, tables, None))
+
+
+OUTAGE_MIN_EXPECTED_CALLS = 2.0
+
+
+def find_outage_windows(gold: DataFrame, min_expected: float = OUTAGE_MIN_EXPECTED_CALLS
+                        ) -> DataFrame:
+    """Runs of consecutive hours in which a tower that normally carries calls
+    at that hour of the day carried none.
+
+    A tower's expectation for an hour of the day is its mean calls in that
+    hour over all days of ``gold`` (hours without a row count as zero).
+    Every hour of the covered days whose expectation reaches
+    ``min_expected`` and which has no gold row is an outage hour; consecutive
+    outage hours of a tower form one window.  The hour grid is towers x hours
+    of the covered days, bounded by the network and the period, not by calls.
+    """
+    day = F.to_date("call_hour")
+    first_day = gold.agg(F.min(day)).scalar()
+    days = gold.agg(F.count_distinct(day)).scalar()
+    regions = gold.groupBy("tower_id").agg(F.max("tower_region").alias("tower_region"))
+    expected = (gold.groupBy("tower_id", F.hour("call_hour").alias("hour_of_day"))
+                .agg((F.sum("total_calls") / days).alias("expected"))
+                .where(F.col("expected") >= min_expected))
+    offsets = F.sequence(F.lit(0), (days - 1).cast("int"))
+    hours = (expected.select("tower_id", "hour_of_day", "expected",
+                             F.explode(offsets).alias("day_no"))
+             .select("tower_id", "expected",
+                     (F.date_add(first_day, F.col("day_no")).cast("timestamp")
+                      + F.make_interval(hours=F.col("hour_of_day"))).alias("call_hour")))
+    silent = hours.join(gold.select("tower_id", "call_hour"), ["tower_id", "call_hour"],
+                        "left_anti")
+    # Consecutive hours share (hour number - position in the tower's list).
+    hour_no = F.floor(F.unix_seconds("call_hour") / 3600)
+    position = F.row_number().over(Window.partitionBy("tower_id").orderBy("call_hour"))
+    runs = silent.withColumn("_run", hour_no - position)
+    return (runs.groupBy("tower_id", "_run")
+            .agg(F.min("call_hour").alias("outage_start"),
+                 F.count(F.lit(1)).cast("int").alias("hours"),
+                 F.sum("expected").alias("expected_calls"))
+            .join(regions, "tower_id")
+            .select("tower_id", "tower_region", "outage_start",
+                    (F.col("outage_start") + F.make_interval(hours=F.col("hours")))
+                    .alias("outage_end"), "hours", "expected_calls"))
+
+
+def tower_outage_windows(spark: SparkSession, tables: str,
+                         min_expected: float = OUTAGE_MIN_EXPECTED_CALLS) -> DataFrame:
+    """Outage windows of every tower over the gold rows of every day."""
+    return find_outage_windows(views.gold(spark, tables, None), min_expected)
