@@ -70,3 +70,26 @@ def test_consecutive_pairs_match_single_pass(spark):
     actual = [(r["k"], r["a_call_id"], r["a_tower"], r["b_call_id"], r["b_tower"])
               for r in got.collect()]
     assert sorted(actual) == sorted(expected)
+
+
+def test_session_summaries_match_single_pass(spark):
+    from towerlake.operators.sessions import session_summaries
+
+    rows = random_calls(seed=21)
+    df = spark.createDataFrame(rows, "k int, call_id string, s timestamp, e timestamp, tower int")
+    end = F.when(F.col("e").isNull() | (F.col("e") < F.col("s")), F.col("s")).otherwise(F.col("e"))
+    got = session_summaries(df.withColumn("secs", F.lit(2)), "k", "s", end, GAP,
+                            seconds="secs", item="tower", bucket_seconds=3600)
+    starts = brute_sessions(rows)
+    expected = {}
+    for k, cid, s, e, tw in rows:
+        call_end = s if e is None or e < s else e
+        key = (k, starts[(k, s, call_end)])
+        agg = expected.setdefault(key, [call_end, 0, 0, set()])
+        agg[0] = max(agg[0], call_end)
+        agg[1] += 1
+        agg[2] += 2
+        agg[3].add(tw)
+    actual = {(r["k"], r["session_start"]): [r["session_end"], r["calls"], r["total"], r["items"]]
+              for r in got.collect()}
+    assert actual == {k: [v[0], v[1], v[2], len(v[3])] for k, v in expected.items()}

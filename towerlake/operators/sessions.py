@@ -98,3 +98,47 @@ def consecutive_pairs(calls: DataFrame, key: str, order: list[str], carry: list[
                 .select(key, *[F.col(f"_last.{x}").alias(f"a_{x}") for x in carry],
                         *[F.col(f"_next_first.{x}").alias(f"b_{x}") for x in carry]))
     return inner.unionByName(boundary)
+
+
+def session_summaries(calls: DataFrame, key: str, start: str, end: Column, gap_seconds: int,
+                      seconds: str, item: str, bucket_seconds: int = BUCKET_SECONDS
+                      ) -> DataFrame:
+    """Sessions per ``key`` with their first start, latest end, call count,
+    summed ``seconds`` and distinct ``item`` count, without labelling calls.
+
+    Slice-local sessions are aggregated where the calls are (one shuffle of
+    the calls), then stitched across slices as in ``sessionize``.  Distinct
+    items are counted from (session, item) pairs, so a long session never
+    gathers its item sets in one place.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    c = calls.withColumn("_end", end).withColumn("_bucket", _bucket(F.col(start), bucket_seconds))
+    local = Window.partitionBy(key, "_bucket").orderBy(start).rowsBetween(
+        Window.unboundedPreceding, -1)
+    prev_end = F.max("_end").over(local)
+    c = c.withColumn("_opens", F.when(prev_end.isNull() | (F.col(start) > prev_end + gap), 1)
+                     .otherwise(0))
+    running = Window.partitionBy(key, "_bucket").orderBy(start).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    c = c.withColumn("_local", F.sum("_opens").over(running))
+    summary = (c.groupBy(key, "_bucket", "_local")
+               .agg(F.min(start).alias("_first"), F.max("_end").alias("_last"),
+                    F.count(F.lit(1)).alias("_calls"),
+                    F.sum(seconds).cast("long").alias("_seconds"),
+                    F.collect_set(item).alias("_items")))
+    across = Window.partitionBy(key).orderBy("_first", "_bucket", "_local")
+    prev_last = F.max("_last").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn(
+        "_global_opens",
+        F.when(prev_last.isNull() | (F.col("_first") > prev_last + gap), 1).otherwise(0))
+    summary = summary.withColumn(
+        "_global", F.sum("_global_opens").over(across.rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)))
+    totals = (summary.groupBy(key, "_global")
+              .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                   F.sum("_calls").alias("calls"), F.sum("_seconds").cast("long").alias("total")))
+    items = (summary.select(key, "_global", F.explode("_items").alias("_item"))
+             .groupBy(key, "_global").agg(F.count_distinct("_item").alias("items")))
+    return (totals.join(items, [key, "_global"], "left")
+            .select(key, "session_start", "session_end", "calls", "total",
+                    F.coalesce("items", F.lit(0)).cast("long").alias("items")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.operators.graph import connected_components, pagerank
-from towerlake.operators.sessions import consecutive_pairs, sessionize
+from towerlake.operators.sessions import consecutive_pairs, session_summaries
 from towerlake.plans import views
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -23,12 +23,10 @@ def subscriber_sessions(spark: SparkSession, tables: str,
     silver = views.silver(spark, tables, None)
     end = F.when(F.col("call_end").isNull() | (F.col("call_end") < F.col("call_start")),
                  F.col("call_start")).otherwise(F.col("call_end"))
-    labelled = sessionize(silver, "subscribers_id", "call_start", end, gap_seconds)
-    return (labelled.groupBy("subscribers_id", "session_start")
-            .agg(F.max("_end").alias("session_end"),
-                 F.count(F.lit(1)).alias("calls"),
-                 F.count_distinct("tower_id").alias("towers"),
-                 F.sum("duration_sec").cast("long").alias("total_seconds")))
+    sessions = session_summaries(silver, "subscribers_id", "call_start", end, gap_seconds,
+                                 seconds="duration_sec", item="tower_id")
+    return sessions.select("subscribers_id", "session_start", "session_end", "calls",
+                           F.col("items").alias("towers"), F.col("total").alias("total_seconds"))
 
 
 def handovers(silver: DataFrame, window_seconds: int = HANDOVER_WINDOW_SECONDS) -> DataFrame:
