@@ -46,16 +46,23 @@ def active_counts(events: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_offset"))
 
 
-def peak_concurrency(calls: DataFrame, keys: list[str]) -> DataFrame:
-    """Largest number of simultaneously active calls per key (0 if none)."""
+def peak_concurrency(calls: DataFrame, keys: list[str], carry: tuple[str, ...] = ()
+                     ) -> DataFrame:
+    """Largest number of simultaneously active calls per key (0 if none).
+
+    ``carry`` columns are constant per key (such as a tower's region) and are
+    returned alongside, taken in the same pass that lists the keys.
+    """
     events = call_events(calls, keys)
     running = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     peaks = (events.withColumn("active", F.sum("delta").over(running))
              .groupBy(*keys).agg(F.max("active").alias("peak")))
-    present = calls.select(*keys).distinct()
+    present = calls.groupBy(*keys).agg(*[F.max(c).alias(c) for c in carry]) if carry \
+        else calls.select(*keys).distinct()
     return (present.join(peaks, keys, "left")
-            .select(*keys, F.coalesce("peak", F.lit(0)).cast("int").alias("peak_concurrent")))
+            .select(*keys, *carry,
+                    F.coalesce("peak", F.lit(0)).cast("int").alias("peak_concurrent")))
 
 
 def over_capacity_periods(calls: DataFrame, capacity: DataFrame, key: str) -> DataFrame:

@@ -17,12 +17,11 @@ def tower_utilization(spark: SparkSession, tables: str) -> DataFrame:
     """Daily peak of concurrent calls per tower (among calls starting that
     day) against the tower's capacity."""
     silver = views.silver(spark, tables, None)
-    peaks = peak_concurrency(silver, ["call_date", "tower_id"])
-    regions = silver.select("call_date", "tower_id", "tower_region").distinct()
+    peaks = peak_concurrency(silver, ["call_date", "tower_id"], carry=("tower_region",))
     capacity = views.current_towers(spark, tables).select("tower_id", "capacity")
     util = F.when(F.col("capacity") == 0, F.lit(None)).otherwise(
         F.col("peak_concurrent") / F.col("capacity"))
-    return (peaks.join(regions, ["call_date", "tower_id"]).join(capacity, "tower_id")
+    return (peaks.join(capacity, "tower_id")
             .select("call_date", "tower_id", "tower_region", "peak_concurrent",
                     F.col("capacity").cast("int"), util.cast("double").alias("utilization")))
 
