@@ -28,8 +28,8 @@ WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
-TOKEN = r"[!-/:-@\[-`{-~]+|[^\x00-/:-@\[-`{-\x7F]+"
-"""What n-grams are made of: runs of ASCII symbols, and runs of other visible characters."""
+TOKEN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
+"""What n-grams are made of: runs of letters, of digits and of other characters."""
 
 
 def _total(array: Column) -> Column:
