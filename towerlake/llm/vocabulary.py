@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 WORD_END = "\x01"
 """Stands for the word-end suffix while a word is encoded."""
@@ -99,3 +100,32 @@ def load_vocabulary(path: str) -> Vocabulary:
         token_bytes={ids[rank]: token for token, rank in ranks.items()}
         | {number: text.encode() for text, number in specials.items()},
         specials=specials, merges=[(raw(a), raw(b)) for a, b in merges])
+
+
+@lru_cache(maxsize=4)
+def _word_rules(path: str) -> tuple[Tokenizer, regex.Pattern]:
+    """The library's own tokenizer of a word vocabulary, and its split pattern."""
+    with open(path, encoding="utf-8") as file:
+        first = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
+    return Tokenizer.from_file(path), regex.compile(first["pattern"]["Regex"])
+
+
+def encode_words(path: str, text: str) -> np.ndarray:
+    """Ids of a text in a vocabulary that marks word ends, as the library gives them.
+
+    The library normalises the text; words then go to the faster encoder.  A
+    text that holds the marker itself is left to the library.
+    """
+    vocabulary = load_vocabulary(path)
+    tokenizer, words = _word_rules(path)
+    if WORD_END in text:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    parts = []
+    for part in vocabulary.special_split.split(text):
+        if part in vocabulary.specials:
+            parts.append(np.array([vocabulary.specials[part]], dtype=np.uint32))
+        elif part:
+            found = words.findall(tokenizer.normalizer.normalize_str(part))
+            if found:
+                parts.append(vocabulary.encode(WORD_END.join(found) + WORD_END))
+    return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint32)
