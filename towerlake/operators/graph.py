@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from towerlake.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Component of every node of an undirected graph, by min-label propagation.
 
     Returns ``node`` and ``component`` (the smallest node id in its
     component).  Each round gives every node the smallest label among itself
-    and its neighbours; it stops when no label changes (at most the graph's
-    diameter in rounds).
+    and its neighbours, then the label that its new label's node has; the
+    second step halves long chains.  It runs until no label changes.
     """
     shared_dir(edges.sparkSession)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -30,15 +29,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .distinct()).checkpoint()
     labels = (both.select(F.col("a").alias("node")).distinct()
               .withColumn("label", F.col("node"))).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-                   ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
+        nearer = (labels.join(offered, "node")
+                  .select("node", "label", F.least("label", "offer").alias("next"))).checkpoint()
+        ahead = nearer.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
+        updated = (nearer.join(ahead, "next")
+                   .select("node", F.least("next", "beyond").alias("new"), "label")).checkpoint()
+        labels = updated.select("node", F.col("new").alias("label"))
+        if updated.where("new < label").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))
 
@@ -81,6 +81,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         ranks = new.select("node", "has_out", "rank")
         if i % check_every == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta < tolerance:
+            if delta is None or delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iterations} rounds")
     return ranks.select("node", "rank")
