@@ -9,7 +9,9 @@ opened, and the pairs found in them are compared in full.
 
 No link is lost: of two sets with the required overlap, the first ``SHARED``
 common shingles in any fixed order stand within the first
-``size - overlap + SHARED`` of each set, and those are the ones stored.
+``size - overlap + SHARED`` of each set.  Each set stores as many as its most
+distant partner could need, with their places, and a pair counts only those
+that its two sizes allow.
 """
 
 from __future__ import annotations
@@ -86,7 +88,7 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 def rare_shingles(documents: DataFrame, levels: np.ndarray, size: int = SHINGLE,
                   percent: int = PERCENT) -> DataFrame:
-    """``token``, ``doc_id``, ``n``: the rarest shingles of each set, as many as needed."""
+    """``token``, ``doc_id``, ``n``, ``place``: the rarest shingles of each set, in order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             kept, sizes = [np.empty(0, dtype=np.uint64)], []
@@ -94,17 +96,18 @@ def rare_shingles(documents: DataFrame, levels: np.ndarray, size: int = SHINGLE,
                 found = shingles(text, size)
                 most = min(len(found), len(found) - -(-percent * len(found) // 100) + SHARED)
                 order = found >> np.uint64(6) | levels[_counter(found)] << np.uint64(58)
-                kept.append(found[np.argpartition(order, most - 1)[:most]] if most < len(found)
-                            else found)
-                sizes.append((len(kept[-1]), len(found)))
-            repeats = [kept_size for kept_size, _ in sizes]
+                kept.append(found[np.argsort(order)[:most]])
+                sizes.append((most, len(found)))
+            repeats = [count for count, _ in sizes]
+            places = [np.arange(count, dtype=np.int32) for count in repeats]
             yield pa.record_batch(
                 [np.concatenate(kept).view(np.int64),
                  np.repeat(batch["doc_id"].to_numpy(), repeats),
-                 np.repeat(np.array([n for _, n in sizes], dtype=np.int64), repeats)],
-                names=["token", "doc_id", "n"])
+                 np.repeat(np.array([n for _, n in sizes], dtype=np.int32), repeats),
+                 np.concatenate([np.empty(0, dtype=np.int32), *places])],
+                names=["token", "doc_id", "n", "place"])
 
-    return texts(documents).mapInArrow(run, "token long, doc_id long, n long")
+    return texts(documents).mapInArrow(run, "token long, doc_id long, n int, place int")
 
 
 def linked(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE,
@@ -128,8 +131,9 @@ def linked(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE,
             .select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
 
 
-def _near_in_size(a: Column, b: Column, percent: int) -> Column:
-    return (100 * a >= percent * b) & (100 * b >= percent * a)
+def _overlap(a: Column, b: Column, percent: int) -> Column:
+    """Common shingles that two sets of these sizes need to be linked."""
+    return F.ceil(percent * (a + b) / (100 + percent))
 
 
 def _first_pairs(sets: DataFrame) -> DataFrame:
@@ -144,27 +148,35 @@ def _first_pairs(sets: DataFrame) -> DataFrame:
 def _pairs_between(rare: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups that share enough rare shingles.
 
-    ``rare`` has ``token``, ``doc_id``, ``n`` and ``group``.  Shingles of one
-    group alone are dropped first.
+    ``rare`` has ``token``, ``doc_id``, ``n``, ``place`` and ``group``.  Shingles
+    of one group alone are dropped first; that step names all columns, so that
+    both its inputs are one exchange.
     """
-    shared = rare.join(
-        rare.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low < high").select("token"), "token").checkpoint()
-    needed = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
+    between = (rare.groupBy("token")
+               .agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                    F.max("n").alias("n"), F.max("place").alias("place"))
+               .where("low < high and n > 0 and place >= 0").select("token"))
+    shared = rare.join(between, "token").checkpoint()
+    n, place = F.col("n"), F.col("place")
+    # Sizes of members that can be linked with a set of n shingles.
+    least = F.greatest(F.col("least"), F.ceil(percent * n / 100))
+    most = F.least(F.col("most"), F.floor(100 * n / percent))
     matrix = shared.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = (shared.join(matrix, "token").where("other < group")
-              .where((100 * F.col("most") >= percent * F.col("n"))
-                     & (100 * F.col("n") >= percent * F.col("least")))
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("place").alias("first"))
+    opened = (shared.join(matrix, "token").where("other < group").where(least <= most)
+              .where((place < n - _overlap(n, least, percent) + SHARED)
+                     & (F.col("first") < most - _overlap(n, most, percent) + SHARED))
               .groupBy("doc_id", "other").agg(F.count("*").alias("common"), F.first("n").alias("n"))
-              .where(F.col("common") >= needed).select("doc_id", "other"))
+              .where(F.col("common") >= F.least(F.lit(SHARED), F.ceil(percent * n / 100)))
+              .select("doc_id", "other"))
     members = shared.select("token", F.col("doc_id").alias("a"), F.col("n").alias("size"),
-                            F.col("group").alias("other"))
+                            F.col("place").alias("at"), F.col("group").alias("other"))
+    needed = _overlap(n, F.col("size"), percent)
     return (shared.join(opened, "doc_id").join(members, ["token", "other"])
-            .where(_near_in_size(F.col("n"), F.col("size"), percent))
+            .where((place < n - needed + SHARED) & (F.col("at") < F.col("size") - needed + SHARED))
             .groupBy("a", F.col("doc_id").alias("b"))
-            .agg(F.count("*").alias("common"), F.first("n").alias("n"))
-            .where(F.col("common") >= needed).select("a", "b"))
+            .agg(F.count("*").alias("common"), F.first(needed).alias("needed"))
+            .where("common >= least(%d, needed)" % SHARED).select("a", "b"))
 
 
 def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PERCENT
@@ -188,7 +200,8 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
     rare = (rare_shingles(documents, frequency_levels(documents, size), size, percent)
             .join(distinct.select("doc_id"), "doc_id")
             .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-            .select("token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")))
+            .select("token", "doc_id", "n", "place",
+                    F.coalesce("component", "doc_id").alias("group")))
     far = linked(documents, _pairs_between(rare, percent), size, percent)
     final = connected_components(close.unionByName(far), "a", "b")
     return (member.join(final.select(F.col("node").alias("same"), "component"), "same", "left")
