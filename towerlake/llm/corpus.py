@@ -12,10 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-"""A word: a run of characters other than the six ASCII white-space ones."""
-
-
 _SHARED: dict[str, tempfile.TemporaryDirectory] = {}
 """The archive sent to each application's executors, kept until this process ends."""
 

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
 import xxhash
 
-from towerlake.llm.corpus import WORD
-
-_WORDS = re.compile(WORD)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 KNOWN_WORDS = 300_000
 """Words whose hashes a Python process remembers."""
 
 
 class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh3_64_intdigest(word)
         if len(self) < KNOWN_WORDS:
             self[word] = value
         return value
@@ -29,13 +25,14 @@ def _known() -> _WordHashes:
     return _WordHashes()
 
 
-def words_of(text: str) -> list[str]:
-    return _WORDS.findall(text)
+def words_of(text: str) -> list[bytes]:
+    """The words of a text in UTF-8, parted by the six ASCII white-space characters."""
+    return text.encode("utf-8", "surrogatepass").split()
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash for each word of the text, in order."""
-    return np.fromiter(map(_known().__getitem__, words_of(text)), dtype=np.uint64)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word, in order."""
+    return np.fromiter(map(_known().__getitem__, words), dtype=np.uint64, count=len(words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

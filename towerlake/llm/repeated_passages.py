@@ -61,7 +61,7 @@ def passages(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                hashes = word_hashes(text)
+                hashes = word_hashes(words_of(text))
                 if len(hashes) >= WINDOW:
                     anchor, body, start, windows = _passages(hashes)
                     yield pa.record_batch(
@@ -84,7 +84,7 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, spans in zip(*(batch[c].to_pylist()
                                              for c in ("doc_id", "text", "p"))):
-                hashes = word_hashes(text)
+                hashes = word_hashes(words_of(text))
                 anchors = gram_hashes(hashes, ANCHOR)
                 low = window_minima(anchors, WINDOW - ANCHOR + 1)
                 high = window_minima(~anchors, WINDOW - ANCHOR + 1)
@@ -104,8 +104,17 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _search_shard(key: tuple, table: pa.Table) -> pa.Table:
-    """Windows of a shard's passages that also stand at an earlier place in it."""
-    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    """Windows of a shard's passages that also stand at an earlier place in it.
+
+    A passage that is alone on its route cannot hold a repeat and stays out.
+    """
+    _, route, count = np.unique(table["route"].to_numpy(), return_inverse=True,
+                                return_counts=True)
+    table = table.filter(pa.array(count[route] > 1)).sort_by(
+        [("doc_id", "ascending"), ("start", "ascending")])
+    if not len(table):
+        return pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int32()),
+                         "length": pa.array([], pa.int32())})
     doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
     lists = table["words"].combine_chunks()
     words, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
@@ -166,13 +175,13 @@ def without_repeats(documents: DataFrame, spans: DataFrame) -> DataFrame:
                     np.add.at(gone, [c["start"] + c["length"] for c in cuts], -1)
                     left = np.flatnonzero(np.cumsum(gone[:-1]) == 0).tolist()
                     rows.append((len(words), len(words) - len(left),
-                                 " ".join(map(words.__getitem__, left))))
+                                 b" ".join(map(words.__getitem__, left))))
                 else:
-                    rows.append((len(words), 0, " ".join(words)))
+                    rows.append((len(words), 0, b" ".join(words)))
             n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
+                 pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
     return (texts(documents).join(marks, "doc_id", "left")
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string"))

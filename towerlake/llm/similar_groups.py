@@ -40,8 +40,7 @@ COUNTERS = 1 << 18
 
 def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles, A to Z read as a to z."""
-    lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-    hashes = word_hashes(lowered)
+    hashes = word_hashes(text.encode("utf-8", "surrogatepass").lower().split())
     return np.unique(gram_hashes(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
