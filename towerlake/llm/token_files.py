@@ -94,7 +94,7 @@ def write_token_files(documents: DataFrame, vocabulary_file: str, folder: str,
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+            level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in small_batches(batches):
             found = [_encoded(vocabulary_file, t, end_id) for t in batch["text"].to_pylist()]
             yield pa.record_batch(

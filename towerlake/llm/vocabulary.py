@@ -7,6 +7,7 @@ make the same tokens, and tiktoken makes them several times as fast.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -103,11 +104,30 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=4)
-def _word_rules(path: str) -> tuple[Tokenizer, regex.Pattern]:
-    """The library's own tokenizer of a word vocabulary, and its split pattern."""
+def _word_rules(path: str) -> tuple[Tokenizer, regex.Pattern, re.Pattern]:
+    """The library's own tokenizer of a word vocabulary, and its split pattern.
+
+    The last item is that pattern for Latin-1 text alone, with its classes
+    written out, which is faster to search.
+    """
     with open(path, encoding="utf-8") as file:
         first = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
-    return Tokenizer.from_file(path), regex.compile(first["pattern"]["Regex"])
+    pattern = latin = first["pattern"]["Regex"]
+    letters = [chr(i) for i in range(256)]
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        members = "".join(re.escape(c) for c in letters if regex.fullmatch(name, c))
+        latin = latin.replace(name, members)
+    return Tokenizer.from_file(path), regex.compile(pattern), re.compile(latin)
+
+
+def _split_words(path: str, text: str) -> list[str]:
+    """The words of a text after normalisation, which only lowers Latin-1 text."""
+    tokenizer, words, latin_words = _word_rules(path)
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return words.findall(tokenizer.normalizer.normalize_str(text))
+    return latin_words.findall(text.lower())
 
 
 def encode_words(path: str, text: str) -> np.ndarray:
@@ -117,15 +137,14 @@ def encode_words(path: str, text: str) -> np.ndarray:
     text that holds the marker itself is left to the library.
     """
     vocabulary = load_vocabulary(path)
-    tokenizer, words = _word_rules(path)
     if WORD_END in text:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.array(_word_rules(path)[0].encode(text, add_special_tokens=False).ids, dtype=np.uint32)
     parts = []
     for part in vocabulary.special_split.split(text):
         if part in vocabulary.specials:
             parts.append(np.array([vocabulary.specials[part]], dtype=np.uint32))
         elif part:
-            found = words.findall(tokenizer.normalizer.normalize_str(part))
+            found = _split_words(path, part)
             if found:
                 parts.append(vocabulary.encode(WORD_END.join(found) + WORD_END))
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint32)
