@@ -16,6 +16,7 @@ windows share it.  Neighbouring windows with one anchor travel as one passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,28 +46,39 @@ def _runs(*marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], inner]), np.concatenate([inner, [len(marks[0])]])
 
 
-def _passages(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, start and number of windows of each passage."""
+def _passages(texts_: list[str]) -> tuple[np.ndarray, ...]:
+    """Anchor, content hash, text number, start and windows of each passage.
+
+    All texts are hashed as one array; windows that reach into the next text
+    are left out.
+    """
+    split = [words_of(text) for text in texts_]
+    lengths = np.array([len(words) for words in split])
+    hashes = word_hashes(list(chain.from_iterable(split)))
+    text = np.repeat(np.arange(len(split)), lengths)
+    begins = (np.cumsum(lengths) - lengths)[text]
+    whole = np.flatnonzero(np.arange(len(text)) - begins <= lengths[text] - WINDOW)
+    if not len(whole):
+        none = np.empty(0, dtype=np.int64)
+        return none, none, none, none.astype(np.int32), none.astype(np.int32)
     anchors = gram_hashes(hashes, ANCHOR)
-    at = window_minima(anchors, WINDOW - ANCHOR + 1)
+    at = window_minima(anchors, WINDOW - ANCHOR + 1)[whole]
     start, end = _runs(at)
-    window = gram_hashes(hashes, WINDOW)
-    body = mixed(mixed(window[start]) + window[end - 1] + (end - start).astype(np.uint64))
-    return (anchors[at[start]].view(np.int64), body.view(np.int64),
-            start.astype(np.int32), (end - start).astype(np.int32))
+    window, windows = gram_hashes(hashes, WINDOW), end - start
+    first, last = whole[start], whole[end - 1]
+    body = mixed(mixed(window[first]) + window[last] + windows.astype(np.uint64))
+    return (anchors[at[start]].view(np.int64), body.view(np.int64), text[first],
+            (first - begins[first]).astype(np.int32), windows.astype(np.int32))
 
 
 def passages(documents: DataFrame) -> DataFrame:
     """All passages of all documents; texts shorter than a window have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                hashes = word_hashes(words_of(text))
-                if len(hashes) >= WINDOW:
-                    anchor, body, start, windows = _passages(hashes)
-                    yield pa.record_batch(
-                        [anchor, body, np.full(len(start), doc_id), start, windows],
-                        names=["anchor", "body", "doc_id", "start", "windows"])
+            anchor, body, text, start, windows = _passages(batch["text"].to_pylist())
+            yield pa.record_batch([anchor, body, batch["doc_id"].take(pa.array(text)), start,
+                                   windows],
+                                  names=["anchor", "body", "doc_id", "start", "windows"])
 
     return texts(documents).mapInArrow(run, PASSAGES)
 
@@ -88,13 +100,13 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 anchors = gram_hashes(hashes, ANCHOR)
                 low = window_minima(anchors, WINDOW - ANCHOR + 1)
                 high = window_minima(~anchors, WINDOW - ANCHOR + 1)
+                routes = mixed(anchors[low] ^ ~anchors[high]).view(np.int64)
+                words = hashes.view(np.int64)
                 for span in spans:
                     first = span["start"]
-                    for a, b in zip(*_runs(high[first:first + span["windows"]])):
-                        a, b = int(first + a), int(first + b)
-                        key = mixed(anchors[low[a]:low[a] + 1] ^ ~anchors[high[a]:high[a] + 1])
-                        rows.append((int(key.view(np.int64)[0]), doc_id, a,
-                                     hashes[a:b + WINDOW - 1].view(np.int64)))
+                    cuts = _runs(high[first:first + span["windows"]])
+                    for a, b in zip((cuts[0] + first).tolist(), (cuts[1] + first).tolist()):
+                        rows.append((routes[a], doc_id, a, words[a:b + WINDOW - 1]))
             yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())))],
                 names=["route", "doc_id", "start", "words"])
@@ -116,6 +128,8 @@ def _search_shard(key: tuple, table: pa.Table) -> pa.Table:
         return pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int32()),
                          "length": pa.array([], pa.int32())})
     doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
+    new = np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1]))
+    table, doc_id, start = table.filter(pa.array(new)), doc_id[new], start[new]
     lists = table["words"].combine_chunks()
     words, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     known, symbols = np.unique(words, return_inverse=True)
@@ -191,10 +205,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """Remove every word covered by a window that starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier
-    start; ``doc_id`` names a document.  Null and empty texts have no words.
+    start.  Null and empty texts have no words.  ``doc_id`` names a document, so
+    repeated rows are one; rows without it are left out.
     Of equal texts the one with the smallest ``doc_id`` is the original.
     """
-    return without_repeats(documents, repeated_spans(documents))
+    named = documents.where("doc_id is not null")
+    return without_repeats(named, repeated_spans(named))
 
 
 def first_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -185,8 +185,9 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
     Documents are linked when 100 * common >= ``percent`` * united shingles;
     ``component_id`` is the smallest ``doc_id`` that links lead to.  A text with
     fewer than ``size`` words is one shingle; null, empty and blank texts have
-    none and are alone.  ``doc_id`` names a document.
+    none and are alone.  ``doc_id`` names a document; rows without it are left out.
     """
+    documents = documents.where("doc_id is not null")
     shared_dir(documents.sparkSession)
     sets = describe(documents, size).checkpoint()
     named = sets.where("n > 0").groupBy("n", "sum", "mix").agg(F.min("doc_id").alias("same"))

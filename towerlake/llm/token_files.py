@@ -83,9 +83,11 @@ def write_token_files(documents: DataFrame, vocabulary_file: str, folder: str,
                       end_id: int = END_ID) -> None:
     """Encode all documents and write their ids under ``folder``.
 
-    Null texts count as empty and hold the end id alone.  ``doc_id`` must not be
-    null; other columns are ignored.
+    Null texts count as empty and hold the end id alone.  Rows without a
+    ``doc_id`` are left out; repeated rows are stored each; other columns are
+    ignored.
     """
+    documents = documents.where("doc_id is not null")
     spark = documents.sparkSession
     dictionary = train_dictionary(documents, vocabulary_file, end_id)
     name = hashlib.sha256(dictionary).digest()[:8]

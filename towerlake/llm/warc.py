@@ -90,8 +90,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     Of equal payloads of at least ``SHORTEST_REVISIT`` bytes, the page with the
     largest id is stored and the others refer to it.  A null html is an empty
-    payload.  ``page_id`` names a page and must not be null.
+    payload.  ``page_id`` names a page; rows without it are left out.
     """
+    pages = pages.where("page_id is not null")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digests = (rows.where(F.octet_length("payload") >= SHORTEST_REVISIT)
