@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from towerlake.llm import packing, quality, repeated_passages, similar_groups, toxicity
 from towerlake.llm.corpus import read_table, tokenizer_file
-from towerlake.session import run_folder
+from towerlake.session import run_folder, shared_dir
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -21,9 +21,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; rows without an id are dropped."""
+    """Documents that pass the quality rules; rows without an id are dropped.
+
+    The verdicts are stored before they are filtered: the optimizer would move
+    the filter below the counts and so repeat them.
+    """
+    shared_dir(spark)
     verdicts = quality.judge(docs, read_table(spark, sf_dir, "labels"))
-    return _only(docs, verdicts.where("kept"))
+    return _only(docs, verdicts.select("doc_id", "kept").checkpoint().where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
