@@ -11,10 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A UUID: hex groups of 8-4-4-4-12 characters joined by hyphens, any case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Integer text as a row image may carry it: optional minus sign and digits.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
+
+# How date-time text begins; a bare time or year is none, though a cast would take it.
+DATE_TIME_START = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+
+# Epoch milliseconds of the years 1 to 9999, which fit into a timestamp.
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _col(c: Column | str) -> Column:
@@ -39,13 +45,16 @@ def int_from_text(c: Column | str, sql_type: str = "int") -> Column:
 def parse_call_time(c: Column | str) -> Column:
     """ISO date-time text (no offset, UTC) to a timestamp cut to whole seconds.
 
-    Empty or unparseable text gives null.
+    Empty or unparseable text gives null, and so does a time without a date.
     """
-    return F.date_trunc("second", _col(c).try_cast("timestamp"))
+    c = _col(c)
+    return F.date_trunc("second", F.when(c.rlike(DATE_TIME_START), c.try_cast("timestamp")))
 
 
 def from_epoch_ms(c: Column | str) -> Column:
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    c = _col(c)
+    return F.timestamp_millis(F.when(c.between(*EPOCH_MS_RANGE), c))
 
 
 def from_epoch_us(c: Column | str) -> Column:

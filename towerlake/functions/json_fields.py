@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def json_map(col: Column | str) -> Column:
-    """Parse JSON object text into ``map<string,string>`` (null if not an object)."""
-    return F.from_json(col, "map<string,string>")
+    """Parse JSON object text into ``map<string,string>`` (null if not one object).
+
+    The parser ignores what follows a value.  Read as the only item of an array,
+    text with anything after the object, or with a second one, is refused.
+    """
+    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, x[0]))[0]
 
 
 def key_absent(m: Column, key: str) -> Column:

@@ -46,6 +46,7 @@ from towerlake.functions import (
     parsed_once,
     text_or_default,
 )
+from towerlake.functions.casting import EPOCH_MS_RANGE
 from towerlake.sources import distinct_messages
 
 SUBSCRIBERS_TOPIC = "telecom.public.subscribers"
@@ -168,7 +169,7 @@ def decode_changes(feed: DataFrame) -> DataFrame:
         after_text.alias("_after_text"), after.alias("_after"),
         json_map(env["before"]).alias("before"),
         F.coalesce(env["op"], F.lit("None")).alias("op"),
-        typed["ts_ms"].alias("capture_ts_ms"),
+        F.when(typed["ts_ms"].between(*EPOCH_MS_RANGE), typed["ts_ms"]).alias("capture_ts_ms"),
         typed["source"]["ts_ms"].alias("source_ts_ms"),
     )
     image_ok = F.lit(True)

@@ -121,7 +121,7 @@ def status_classifier(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_next_day(gold: DataFrame, history_days: int = 7) -> DataFrame:
     """Next-day hourly call counts per tower: the mean count at that hour of
     the day over the last ``history_days`` days (an hour without a gold row
-    counts as zero calls).
+    counts as zero calls), or over all days if there are fewer.
 
     The forecast day follows the latest day in ``gold``.  Per (tower, hour of
     day) this is one grouped sum, so the cost is one pass over gold.
@@ -130,6 +130,7 @@ def forecast_next_day(gold: DataFrame, history_days: int = 7) -> DataFrame:
     last_day = days.agg(F.max("d")).scalar()
     first_day = F.date_sub(last_day, history_days - 1)
     recent = gold.where(F.to_date("call_hour") >= first_day)
+    covered = F.least(F.lit(history_days), F.date_diff(last_day, days.agg(F.min("d")).scalar()) + 1)
     per_hour = (recent.groupBy("tower_id", F.hour("call_hour").alias("hour_of_day"))
                 .agg(F.sum("total_calls").cast("double").alias("calls"),
                      F.max("tower_region").alias("tower_region")))
@@ -137,7 +138,7 @@ def forecast_next_day(gold: DataFrame, history_days: int = 7) -> DataFrame:
         "tower_id", "tower_region",
         (F.date_add(last_day, 1).cast("timestamp")
          + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
-        (F.col("calls") / F.lit(history_days)).alias("forecast_calls"),
+        (F.col("calls") / covered).alias("forecast_calls"),
         F.lit(history_days).alias("history_days"))
 
 

@@ -12,7 +12,7 @@ from towerlake.plans import dimensions, views
 from towerlake.plans.medallion import enrich_as_of
 
 # International phone form: '+' and 8 to 15 ASCII digits, nothing else.
-PHONE_PATTERN = r"^\+[0-9]{8,15}$"
+PHONE_PATTERN = r"^\+[0-9]{8,15}\z"
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
