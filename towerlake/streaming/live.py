@@ -3,10 +3,10 @@
 Each view is a streaming aggregation in update mode, written by a
 ``replace_rows`` sink into a stored table.  None of them sets a watermark on
 call time, so a call counts however late it arrives; their state grows with
-the number of groups (tower-hours, region windows, bills, call ids), never
-with the raw message volume.  Repeated dump rows of one message are removed
-with a broker-time watermark, which only bounds how long message ids are
-remembered (broker time advances in arrival order).
+the number of groups (tower-hours, region windows, bills, call ids), not
+with the calls in them.  Repeated dump rows of one message are removed by its
+identity, which state keeps for good: a watermark would bound that state, but
+also drop every message older than it.
 """
 
 from __future__ import annotations
@@ -23,12 +23,10 @@ from towerlake.session import use_utc
 from towerlake.sources.feeds import MESSAGE_KEY
 from towerlake.streaming.sinks import append_epochs, replace_rows
 
-COPY_HORIZON = "1 day"
 
-
-def without_copies(source: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+def without_copies(source: DataFrame) -> DataFrame:
     """Drop repeated rows of one message (same topic, partition and offset)."""
-    return source.withWatermark("broker_ts", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return source.dropDuplicates(MESSAGE_KEY)
 
 
 def live_calls(source: DataFrame, require_start: bool = True) -> DataFrame:
