@@ -16,7 +16,6 @@ windows share it.  Neighbouring windows with one anchor travel as one passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from towerlake.llm.corpus import read_table, small_batches, texts
 from towerlake.llm.fm_index import FMIndex
-from towerlake.llm.hashing import gram_hashes, mixed, window_minima, word_hashes, words_of
+from towerlake.llm.hashing import gram_hashes, hashed_words, mixed, window_minima, words_of
 from towerlake.session import shared_dir
 
 WINDOW = 20
@@ -46,17 +45,16 @@ def _runs(*marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], inner]), np.concatenate([inner, [len(marks[0])]])
 
 
-def _passages(texts_: list[str]) -> tuple[np.ndarray, ...]:
+def _passages(texts_: pa.Array) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, text number, start and windows of each passage.
 
     All texts are hashed as one array; windows that reach into the next text
     are left out.
     """
-    split = [words_of(text) for text in texts_]
-    lengths = np.array([len(words) for words in split])
-    hashes = word_hashes(list(chain.from_iterable(split)))
-    text = np.repeat(np.arange(len(split)), lengths)
-    begins = (np.cumsum(lengths) - lengths)[text]
+    hashes, bounds = hashed_words(texts_)
+    lengths = np.diff(bounds)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    begins = bounds[text]
     whole = np.flatnonzero(np.arange(len(text)) - begins <= lengths[text] - WINDOW)
     if not len(whole):
         none = np.empty(0, dtype=np.int64)
@@ -75,7 +73,7 @@ def passages(documents: DataFrame) -> DataFrame:
     """All passages of all documents; texts shorter than a window have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            anchor, body, text, start, windows = _passages(batch["text"].to_pylist())
+            anchor, body, text, start, windows = _passages(batch["text"])
             yield pa.record_batch([anchor, body, batch["doc_id"].take(pa.array(text)), start,
                                    windows],
                                   names=["anchor", "body", "doc_id", "start", "windows"])
@@ -94,9 +92,10 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text, spans in zip(*(batch[c].to_pylist()
-                                             for c in ("doc_id", "text", "p"))):
-                hashes = word_hashes(words_of(text))
+            every, bounds = hashed_words(batch["text"])
+            for doc_id, spans, begin, end in zip(batch["doc_id"].to_pylist(),
+                                                 batch["p"].to_pylist(), bounds, bounds[1:]):
+                hashes = every[begin:end]
                 anchors = gram_hashes(hashes, ANCHOR)
                 low = window_minima(anchors, WINDOW - ANCHOR + 1)
                 high = window_minima(~anchors, WINDOW - ANCHOR + 1)

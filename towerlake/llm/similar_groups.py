@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.llm.corpus import read_table, small_batches, texts
-from towerlake.llm.hashing import gram_hashes, mixed, word_hashes
+from towerlake.llm.hashing import gram_hashes, hashed_words, mixed
 from towerlake.operators.graph import connected_components
 from towerlake.session import shared_dir
 
@@ -38,17 +38,24 @@ COUNTERS = 1 << 18
 """Shared counters that tell frequent shingles from rare ones; they only set an order."""
 
 
-def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles, A to Z read as a to z."""
-    hashes = word_hashes(text.encode("utf-8", "surrogatepass").lower().split())
-    return np.unique(gram_hashes(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+def shingles(texts_: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles, A to Z read as a to z."""
+    words, bounds = hashed_words(texts_, lower=True)
+    grams, sets = gram_hashes(words, size), []
+    for begin, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        if end - begin < size:
+            sets.append(gram_hashes(words[begin:end], end - begin) if end > begin else words[:0])
+        else:
+            found = np.sort(grams[begin:end - size + 1])
+            sets.append(found[np.append(True, found[1:] != found[:-1])])
+    return sets
 
 
 def describe(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n`` (set size), ``sum`` and ``mix`` (which name the set), ``minima``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [shingles(text, size) for text in batch["text"].to_pylist()]
+            sets = shingles(batch["text"], size)
             minima = [[mixed(s ^ np.uint64(seed)).min().view(np.int64)
                        for seed in range(1, MINIMA + 1)] if len(s) else [] for s in sets]
             yield pa.record_batch(
@@ -67,8 +74,8 @@ def frequency_levels(documents: DataFrame, size: int = SHINGLE) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in small_batches(batches):
-            for text in batch["text"].to_pylist():
-                np.add.at(counts, _counter(shingles(text, size)), 1)
+            for found in shingles(batch["text"], size):
+                np.add.at(counts, _counter(found), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch([used, counts[used]], names=["counter", "count"])
 
@@ -91,8 +98,7 @@ def rare_shingles(documents: DataFrame, levels: np.ndarray, size: int = SHINGLE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             kept, sizes = [np.empty(0, dtype=np.uint64)], []
-            for text in batch["text"].to_pylist():
-                found = shingles(text, size)
+            for found in shingles(batch["text"], size):
                 most = min(len(found), len(found) - -(-percent * len(found) // 100) + SHARED)
                 order = found >> np.uint64(6) | levels[_counter(found)] << np.uint64(58)
                 kept.append(found[np.argsort(order)[:most]])
@@ -113,13 +119,9 @@ def linked(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE,
            percent: int = PERCENT) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole shingle sets are alike enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, None
         for batch in small_batches(batches):
             keep = []
-            for a, one, other in zip(*(batch[c].to_pylist() for c in ("a", "one", "other"))):
-                if a != last:
-                    last, left = a, shingles(one, size)
-                right = shingles(other, size)
+            for left, right in zip(shingles(batch["one"], size), shingles(batch["other"], size)):
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
