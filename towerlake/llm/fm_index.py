@@ -51,25 +51,35 @@ class FMIndex:
             ones = left >> bit & 1
             self.levels.append((bit, _Bits(ones)))
             left = np.concatenate([left[ones == 0], left[ones == 1]])
+        every = np.arange(symbols)
+        # From a place on the last level to the suffixes that start with the symbol.
+        self.shift = self.first[:-1] - self._descend(every, np.zeros_like(every))
 
-    def _rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs in the transform before each position."""
-        start, end = np.zeros_like(at), at
+    def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Follow each symbol's bits from a position down to the last level."""
         for bit, bits in self.levels:
-            one = (symbols >> bit & 1).astype(bool)
-            ones_start, ones_end = bits.ones(start), bits.ones(end)
-            start = np.where(one, bits.zeros + ones_start, start - ones_start)
-            end = np.where(one, bits.zeros + ones_end, end - ones_end)
-        return end - start
-
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for each row; the matching suffixes, from and to."""
-        low = np.zeros(len(patterns), dtype=np.int64)
-        high = np.full(len(patterns), len(self.places), dtype=np.int64)
-        for column in reversed(range(patterns.shape[1])):
-            symbols = patterns[:, column]
-            low = self.first[symbols] + self._rank(symbols, low)
-            high = self.first[symbols] + self._rank(symbols, high)
+            ones = bits.ones(at)
+            at = np.where(symbols >> bit & 1 == 1, bits.zeros + ones, at - ones)
+        return at
+
+    def search(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Backward search for each row; the matching suffixes, from and to.
+
+        A pattern that occurs less than ``least`` times gets an empty range, and
+        is given up as soon as its end is known to be that rare.
+        """
+        low, high = (np.zeros(len(patterns), dtype=np.int64) for _ in range(2))
+        rows, last = np.arange(len(patterns)), patterns[:, -1]
+        start, end = self.first[last], self.first[last + 1]
+        for column in reversed(range(patterns.shape[1] - 1)):
+            often = end - start >= least
+            rows, start, end = rows[often], start[often], end[often]
+            symbols = patterns[rows, column]
+            shift = self.shift[symbols]
+            start = shift + self._descend(symbols, start)
+            end = shift + self._descend(symbols, end)
+        often = end - start >= least
+        low[rows[often]], high[rows[often]] = start[often], end[often]
         return low, high
 
     def earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:

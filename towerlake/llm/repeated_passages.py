@@ -45,6 +45,21 @@ def _runs(*marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], inner]), np.concatenate([inner, [len(marks[0])]])
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some ranges, one after the other, with each place's range."""
+    which = np.repeat(np.arange(len(starts)), lengths)
+    before = np.cumsum(lengths) - lengths
+    return which, np.arange(len(which)) + (starts - before)[which]
+
+
+def _spans_of(column: pa.ListArray, size: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, ``start`` and the field ``size`` of all spans in a column of lists."""
+    counts = column.value_lengths().fill_null(0).to_numpy()
+    spans = column.flatten()
+    return (np.repeat(np.arange(len(column)), counts),
+            *(spans.field(name).to_numpy().astype(np.int64) for name in ("start", size)))
+
+
 def _passages(texts_: pa.Array) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, text number, start and windows of each passage.
 
@@ -91,23 +106,19 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = []
-            every, bounds = hashed_words(batch["text"])
-            for doc_id, spans, begin, end in zip(batch["doc_id"].to_pylist(),
-                                                 batch["p"].to_pylist(), bounds, bounds[1:]):
-                hashes = every[begin:end]
-                anchors = gram_hashes(hashes, ANCHOR)
-                low = window_minima(anchors, WINDOW - ANCHOR + 1)
-                high = window_minima(~anchors, WINDOW - ANCHOR + 1)
-                routes = mixed(anchors[low] ^ ~anchors[high]).view(np.int64)
-                words = hashes.view(np.int64)
-                for span in spans:
-                    first = span["start"]
-                    cuts = _runs(high[first:first + span["windows"]])
-                    for a, b in zip((cuts[0] + first).tolist(), (cuts[1] + first).tolist()):
-                        rows.append((routes[a], doc_id, a, words[a:b + WINDOW - 1]))
-            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())))],
+            words, bounds = hashed_words(batch["text"])
+            anchors = gram_hashes(words, ANCHOR)
+            low, high = (window_minima(a, WINDOW - ANCHOR + 1) for a in (anchors, ~anchors))
+            text, start, windows = _spans_of(batch["p"], "windows")
+            span, at = _ranges(bounds[text] + start, windows)
+            first, end = _runs(span, high[at])
+            begin, text = at[first], text[span[first]]
+            lengths = end - first + WINDOW - 1
+            yield pa.record_batch(
+                [mixed(anchors[low[begin]] ^ ~anchors[high[begin]]).view(np.int64),
+                 batch["doc_id"].take(pa.array(text)), (begin - bounds[text]).astype(np.int32),
+                 pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32),
+                                          words[_ranges(begin, lengths)[1]].view(np.int64))],
                 names=["route", "doc_id", "start", "words"])
 
     return (texts(documents).join(places, "doc_id")
@@ -141,8 +152,10 @@ def _search_shard(key: tuple, table: pa.Table) -> pa.Table:
     places = starts + passage[starts]
     index = FMIndex(text, len(known) + 1, WINDOW)
     patterns = np.lib.stride_tricks.sliding_window_view(text, WINDOW)[places]
-    again = index.earliest(*index.search(patterns)) < places
-    found = starts[again]
+    low, high = index.search(patterns, least=2)  # each window finds at least itself
+    several = np.flatnonzero(high > low)
+    again = index.earliest(low[several], high[several]) < places[several]
+    found = starts[several[again]]
     return pa.table({"doc_id": doc_id[passage[found]],
                      "start": (start[passage[found]] + inside[found]).astype(np.int32),
                      "length": np.full(len(found), WINDOW, dtype=np.int32)})
@@ -179,13 +192,14 @@ def without_repeats(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = []
-            for text, cuts in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            rows, (row, start, length) = [], _spans_of(batch["spans"], "length")
+            bounds = np.searchsorted(row, np.arange(len(batch["text"]) + 1)).tolist()
+            for text, a, b in zip(batch["text"].to_pylist(), bounds, bounds[1:]):
                 words = words_of(text)
-                if cuts:
+                if a < b:
                     gone = np.zeros(len(words) + 1, dtype=np.int64)
-                    np.add.at(gone, [c["start"] for c in cuts], 1)
-                    np.add.at(gone, [c["start"] + c["length"] for c in cuts], -1)
+                    np.add.at(gone, start[a:b], 1)
+                    np.add.at(gone, start[a:b] + length[a:b], -1)
                     left = np.flatnonzero(np.cumsum(gone[:-1]) == 0).tolist()
                     rows.append((len(words), len(words) - len(left),
                                  b" ".join(map(words.__getitem__, left))))
