@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
         nearer = (labels.join(offered, "node")
-                  .select("node", "label", F.least("label", "offer").alias("next"))).checkpoint()
+                  .select("node", "label", F.least("label", "offer").alias("next")))
         ahead = nearer.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
         updated = (nearer.join(ahead, "next")
                    .select("node", F.least("next", "beyond").alias("new"), "label")).checkpoint()

@@ -72,7 +72,8 @@ def find_outage_windows(gold: DataFrame, min_expected: float = OUTAGE_MIN_EXPECT
     at that hour of the day carried none.
 
     A tower's expectation for an hour of the day is its mean calls in that
-    hour over all days of ``gold`` (hours without a row count as zero).
+    hour over all days from the first to the last of ``gold`` (hours without a
+    row count as zero, and so do days on which the whole network was silent).
     Every hour of the covered days whose expectation reaches
     ``min_expected`` and which has no gold row is an outage hour; consecutive
     outage hours of a tower form one window.  The hour grid is towers x hours
@@ -80,7 +81,7 @@ def find_outage_windows(gold: DataFrame, min_expected: float = OUTAGE_MIN_EXPECT
     """
     day = F.to_date("call_hour")
     first_day = gold.agg(F.min(day)).scalar()
-    days = gold.agg(F.count_distinct(day)).scalar()
+    days = gold.agg(F.date_diff(F.max(day), F.min(day)) + 1).scalar()
     regions = gold.groupBy("tower_id").agg(F.max("tower_region").alias("tower_region"))
     expected = (gold.groupBy("tower_id", F.hour("call_hour").alias("hour_of_day"))
                 .agg((F.sum("total_calls") / days).alias("expected"))

@@ -1,6 +1,7 @@
 -- needs: gold_all
 WITH span AS (
-  SELECT min(CAST(call_hour AS DATE)) AS first_day, count(DISTINCT CAST(call_hour AS DATE)) AS days
+  SELECT min(CAST(call_hour AS DATE)) AS first_day,
+         date_diff('day', CAST(min(call_hour) AS DATE), CAST(max(call_hour) AS DATE)) + 1 AS days
   FROM gold_all),
 expected AS (
   SELECT tower_id, hour(call_hour) AS hour_of_day, sum(total_calls) / (SELECT days FROM span) AS expected
