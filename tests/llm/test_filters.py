@@ -3,8 +3,9 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 from towerlake.llm import licenses, quality, toxicity, warc
@@ -75,6 +76,43 @@ def test_licence_statements(spark, odd_documents):
     assert licenses.find_licenses(odd_documents).count() == 0
 
 
+def test_wrapped_and_embedded_licences(spark):
+    full = dict(licenses.full_texts())
+    notice = next(t for n, t in licenses.TEMPLATES if n == "GPL-3.0" and "free software" in t)
+    prose = "".join(f"The river{i} met stone{i} and garden{i} near maple{i}.\n" for i in range(900))
+    rows = [(number, text) for number, text in enumerate(full.values())]
+    rows += [(100 + number, prose + text + prose) for number, text in rows]
+    rows += [(200, prose + textwrap.fill(notice, 40) + "\n" + prose),
+             (201, prose + "It is released under the MIT License. " + "It rained all day. " * 9),
+             (202, prose + full["MIT"] + prose + full["ISC"])]
+    found = defaultdict(set)
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id].add((r.line, r.license))
+    for number, name in enumerate(full):
+        assert (0, name) in found[number]
+        assert any(901 <= line <= 906 and licence == name for line, licence in found[100 + number])
+    assert found[200] == {(901, "GPL-3.0")} and found[201] == {(901, "MIT")}
+    assert {licence for _, licence in found[202]} == {"MIT", "ISC"}
+
+
+def test_the_most_alike_stretch_is_found():
+    rng = random.Random(4)
+    for _ in range(60):
+        name, text = rng.choice(licenses.TEMPLATES[:3])
+        words = text.lower().strip(".").split()
+        for _ in range(rng.randrange(3)):
+            words.insert(rng.randrange(len(words)), rng.choice(["the", "river", "license"]))
+        words = ["the", "stone"] * rng.randrange(3) + words + ["under", "the", "river"]
+        matcher = licenses.Matcher([(name, text)])
+        known = matcher.known[0][0]
+        best = max(2 * len(p & known) / (len(p) + len(known))
+                   for a in range(len(words)) for b in range(a + 2, len(words) + 1)
+                   for p in [licenses.pairs(" ".join(words[a:b]))])
+        found = [dice for _, dice, *_ in matcher._stretches(list(zip(words, words[1:])), known)]
+        assert max(found, default=0) == (best if best >= licenses.LEAST else 0)
+        assert bool(matcher.passages(words)) == bool(found)
+
+
 def test_size_bounds_lose_no_match():
     matcher = licenses.Matcher(licenses.TEMPLATES, 0.5)
     rng = random.Random(2)

@@ -1,15 +1,21 @@
-"""Licence statements in documents, found by likeness to known ones.
+"""Licences and licence statements in documents, found by likeness to known ones.
 
 Each line, and each whole text, is reduced to its words and compared with every
 template by the Dice coefficient over word pairs.  Two sets can only reach the
 threshold if their sizes are close, so most lines meet no template at all.
+
+Licences that are wrapped over several lines, or stand inside a longer text, are
+found as passages: stretches of words, wherever they begin and end.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +25,7 @@ from towerlake.llm.corpus import read_table, small_batches, texts
 LEAST = 0.8
 """Dice coefficient from which a passage counts as the licence's statement."""
 
-# Common public statements by which a text names its licence, and short licences in full.
+# Common public statements by which a text names its licence.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -39,8 +45,24 @@ TEMPLATES = [
                 "Foundation, either version 3 of the License, or (at your option) any later "
                 "version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under "
+                "the terms of the GNU General Public License as published by the Free Software "
+                "Foundation; either version 2 of the License, or (at your option) any later "
+                "version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under "
+                 "the terms of the GNU Lesser General Public License as published by the Free "
+                 "Software Foundation; either version 2.1 of the License, or (at your option) any "
+                 "later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under "
+                 "the terms of the GNU Lesser General Public License as published by the Free "
+                 "Software Foundation, either version 3 of the License, or (at your option) any "
+                 "later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under "
+                 "the terms of the GNU Affero General Public License as published by the Free "
+                 "Software Foundation, either version 3 of the License, or (at your option) any "
+                 "later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose "
@@ -60,6 +82,13 @@ TEMPLATES = [
 _WORD = re.compile(r"\w+")
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of the licences that are known in full."""
+    folder = files("towerlake.llm") / "license_texts"
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+            for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+
+
 def pairs(text: str) -> frozenset[tuple[str, str]]:
     """The neighbouring words of a text, in lower case and without punctuation."""
     words = _WORD.findall(text.lower())
@@ -77,6 +106,11 @@ class Matcher:
         # 2 min(a, b) / (a + b) >= least bounds b by a on both sides.
         self.stretch = (2 - least) / least
         self.longest = self.sizes[-1] * self.stretch if self.sizes else 0
+        owners = defaultdict(list)
+        for number, (known, _) in enumerate(self.known):
+            for pair in known:
+                owners[pair].append(number)
+        self.owners = dict(owners)
 
     def best(self, passage: str) -> tuple[str, float] | None:
         """The nearest licence and its coefficient; the first by size and name on ties."""
@@ -94,25 +128,95 @@ class Matcher:
                 score, name = dice, licence
         return (name, score) if score >= self.least else None
 
+    def _stretches(self, found: list[tuple[str, str]], known: frozenset[tuple[str, str]]
+                   ) -> Iterator[tuple[int, float, int, int]]:
+        """Common pairs, coefficient, first and last place of the best stretch from each start.
+
+        A stretch gains by every known pair next to it, so the best ones begin and
+        end where a run of known pairs does.  One with more than ``spare`` other
+        pairs cannot reach the threshold, whatever follows.  Once the first run's
+        pairs have all come again, a later start does as well.
+        """
+        spare = len(known) * (2 / self.least - 2) + 1e-9
+        hits = [pair in known for pair in found]
+        for start, hit in enumerate(hits):
+            if not hit or start and hits[start - 1]:
+                continue
+            seen, first, common, best = set(), set(), 0, (0.0, 0, 0)
+            for end in range(start, len(found)):
+                pair = found[end]
+                if pair in seen:
+                    if len(seen) > common:
+                        first.discard(pair)
+                        if not first:
+                            break
+                    continue
+                seen.add(pair)
+                if hits[end]:
+                    common += 1
+                    if len(seen) == common:
+                        first.add(pair)
+                    dice = 2 * common / (len(seen) + len(known))
+                    if dice > best[0]:
+                        best = dice, common, end
+                        if common == len(known):
+                            break
+                elif len(seen) - common > spare:
+                    break
+            if best[0] >= self.least:
+                yield best[1], best[0], start, best[2]
+
+    def passages(self, lines: list[str]) -> list[tuple[int, int, str, float]]:
+        """First and last line (from 1), licence and coefficient of each passage.
+
+        Passages do not overlap: the one with the most pairs in common with its
+        template goes first, so a whole licence wins over a statement inside it.
+        """
+        by_line = [_WORD.findall(line.lower()) for line in lines]
+        words = [word for line in by_line for word in line]
+        found = list(zip(words, words[1:]))
+        counts = Counter(number for pair in self.owners.keys() & set(found)
+                         for number in self.owners[pair])
+        matches = [(*stretch, self.known[number][1]) for number, count in counts.items()
+                   if count * self.stretch >= self.sizes[number] - 1e-9
+                   for stretch in self._stretches(found, self.known[number][0])]
+        ends, taken, out = list(accumulate(map(len, by_line))), bytearray(len(words)), []
+        for _, dice, start, end, name in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
+            if taken.find(1, start, end + 2) < 0:
+                taken[start:end + 2] = b"\1" * (end + 2 - start)
+                out.append((bisect_right(ends, start) + 1, bisect_right(ends, end + 1) + 1,
+                            name, dice))
+        return sorted(out)
+
     def scan(self, text: str) -> Iterator[tuple[int, str, float]]:
-        """Line number (from 1; 0 for the text as a whole), licence and coefficient."""
-        lines = text.split("\n")
+        """Line number (from 1; 0 for the text as a whole), licence and coefficient.
+
+        A passage counts for its first line, unless it is part of a line or of a
+        whole text that is reported for the same licence.
+        """
+        lines, alone = text.split("\n"), {}
         for number, line in enumerate(lines, 1):
             if match := self.best(line):
+                alone[number] = match[0]
                 yield number, *match
-        if len(lines) > 1 and (match := self.best(text)):
-            yield 0, *match
+        whole = self.best(text) if len(lines) > 1 else None
+        if whole:
+            yield 0, *whole
+        for first, last, name, dice in self.passages(lines):
+            if not (whole and whole[0] == name or first == last and alone.get(first) == name):
+                yield first, name, dice
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None,
                   least: float = LEAST) -> DataFrame:
-    """A row for each licence statement: ``doc_id``, ``line``, ``license``, ``dice``.
+    """A row for each licence or statement: ``doc_id``, ``line``, ``license``, ``dice``.
 
-    ``line`` counts from 1; 0 means that the lines together make up the licence.
+    ``line`` counts from 1 and is the first one of a passage over several lines; 0
+    means that all lines together make up the licence.
     Documents without a statement, null and empty texts have no row; repeated
     rows report their statements each; other columns are ignored.
     """
-    known = TEMPLATES if templates is None else templates
+    known = TEMPLATES + full_texts() if templates is None else templates
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(known, least)
