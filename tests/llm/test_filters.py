@@ -58,6 +58,23 @@ def test_noise_is_rejected_and_plain_text_kept(spark):
         assert row.kept == (row.doc_id % 5 != 0)
 
 
+def test_each_ngram_has_its_own_weight(spark):
+    """Made-up words, far more than fit a small table: half only in good texts, half in others."""
+    rows = [(i, " ".join(f"{'good' if i % 2 else 'junk'}{'abcdefghij'[i // 2 % 10]}"
+                         f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + i // 20)}"
+                         for k in range(600))) for i in range(400)]
+    documents = spark.createDataFrame(rows + [(i + 400, t) for i, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    weights = quality.gram_weights(documents, quality.trusted_ids(labels))
+    assert weights.count() > 400_000
+    assert all(r.kept == bool(r.doc_id % 2) for r in quality.judge(documents, labels).collect())
+
+
+def test_all_good_documents_are_trusted(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
+    assert quality.trusted_ids(labels).count() == 30_000
+
+
 def test_insults_are_learnt_for_held_out_documents(spark, odd_documents, labels, rows):
     documents, marks = _articles(spark)
     found = toxicity.score(documents, marks).where("held_out").collect()

@@ -1,15 +1,14 @@
 """Quality rules and a language-model verdict on documents, in DataFrame functions.
 
 Plain counts catch documents that are too short or repeat themselves.  For the
-rest, hashed n-grams are counted in documents marked as good and in the whole
-corpus; a text passes if, per n-gram, the good documents' distribution explains
-it about as well as the corpus's.  Text that good documents never hold (table
-debris, symbol noise) makes the ratio fall.
+rest, every n-gram is counted in all documents marked as good and in the whole
+corpus; a text passes if, per n-gram, good documents hold it about as often as
+their share of the corpus lets expect.  Text that good documents never hold
+(table debris, symbol noise) makes the ratio fall.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +16,8 @@ from pyspark.sql import functions as F
 
 from towerlake.llm.corpus import read_table, texts
 
-BUCKETS = 1 << 14
-"""Counters that the hashed n-grams share; fixed, so the weights can be sent anywhere."""
-TRUSTED = 20_000
-"""Good documents, chosen by a hash of their id, that make up the trusted text."""
+UNIT = 1e-9
+"""Weights are whole multiples of this, so that their sums do not depend on the order."""
 THRESHOLD = -0.2
 """Least mean log-likelihood ratio per n-gram (in nats) of a document that is kept."""
 MIN_WORDS = 10
@@ -86,47 +83,40 @@ def base_counts(documents: DataFrame) -> DataFrame:
                 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
 
 
-def _with_buckets(documents: DataFrame) -> DataFrame:
-    """Adds ``grams``: the bucket of each token and of each pair of neighbours."""
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+def _grams() -> Column:
+    """A row for each token and each pair of neighbours in ``text``, as a 64-bit hash."""
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0))
+    return F.explode(F.concat(F.transform(tokens, lambda t: F.xxhash64(t)), F.zip_with(
+        tokens, F.slice(tokens, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))))
 
-    return (documents
-            .withColumn("tokens", F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0)))
-            .withColumn("grams", F.concat(
-                F.transform("tokens", lambda t: bucket(t)),
-                _with_next("tokens", 1, bucket)))
-            .drop("tokens"))
 
-
-def trusted_ids(labels: DataFrame, most: int = TRUSTED) -> DataFrame:
-    """Ids of at most ``most`` documents labelled good, the same on each run."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
     return (labels.where("quality = 1 and doc_id is not null")
-            .select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+            .select(F.col("doc_id").cast("long").alias("doc_id")).distinct())
 
 
-def gram_weights(documents: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket's share in trusted documents and in all documents.
+def gram_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``gram`` and ``weight``, in multiples of ``UNIT``, for each n-gram of the corpus.
 
-    Counts cover the whole corpus and are summed map-side; ``BUCKETS`` rows
-    reach the driver.  Without trusted documents every weight is 0.
+    The weight is the log ratio of the n-gram's count in trusted documents to the
+    count expected from their share of all characters, with one added to both.
+    Without trusted documents every weight is 0.
     """
-    counts = (_with_buckets(texts(documents))
-              .join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-              .select(F.explode_outer("grams").alias("gram"), F.coalesce("good", F.lit(0)).alias("good"))
-              .groupBy("gram").agg(F.count("*").alias("raw"), F.sum("good").alias("good"))
-              .collect())
-    raw, good = [1] * BUCKETS, [1] * BUCKETS
-    for row in counts:
-        if row["gram"] is None:  # texts without n-grams
-            continue
-        raw[row["gram"]] += row["raw"]
-        good[row["gram"]] += row["good"]
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + shift for g, r in zip(good, raw)]
+    marked = (texts(documents).join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
+              .withColumn("good", F.coalesce("good", F.lit(0))))
+    size = F.char_length("text").cast("long")
+    share = marked.agg(F.sum(size * F.col("good")) / F.nullif(F.sum(size), F.lit(0))).first()[0]
+    ratio = (F.sum("good") + 1) / (F.count("*") * F.lit(float(share or 0)) + 1)
+    return (marked.select(_grams().alias("gram"), "good").groupBy("gram")
+            .agg(F.round(F.log(ratio) / UNIT).cast("long").alias("weight")))
+
+
+def gram_scores(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """``text_hash`` and ``score``, the mean weight, for each text that has n-grams."""
+    return (texts(documents).select(F.xxhash64("text").alias("text_hash"), _grams().alias("gram"))
+            .join(weights, "gram").groupBy("text_hash")
+            .agg((F.sum("weight") / F.count("*") * UNIT).alias("score")))
 
 
 def judge(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -137,12 +127,10 @@ def judge(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     score reaches ``threshold``.  A null text has no words and so fails; repeated
     rows are judged alike; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    weights = gram_weights(documents, trusted_ids(labels))
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(table, g))
-    return (_with_buckets(base_counts(documents))
-            .withColumn("score", F.when(F.size("grams") > 0, total / F.size("grams"))
-                        .otherwise(0.0))
+    scores = gram_scores(documents, gram_weights(documents, trusted_ids(labels)))
+    return (base_counts(documents).withColumn("text_hash", F.xxhash64("text")).drop("text")
+            .join(scores, "text_hash", "left")
+            .withColumn("score", F.coalesce("score", F.lit(0.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "score"))
