@@ -72,6 +72,28 @@ def test_repeats_equal_a_plain_search(spark, odd_documents, rows):
     assert {r.doc_id: r.kept for r in odd} == _kept(named)
 
 
+def test_a_phrase_in_many_contexts_does_not_fill_an_index(spark, monkeypatch):
+    """Made-up texts around one phrase, each in two versions that differ further on."""
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, corpus = text(19), _corpus()
+    for i in range(150):
+        before, after = text(12), text(3)
+        corpus += [(1000 + 2 * i + k, " ".join(before + phrase + after + text(9))) for k in (0, 1)]
+    sizes, contents = [], repeated_passages._contents
+
+    def measured(*args):
+        pieces = contents(*args)
+        sizes.append(max((r["count"] for r in pieces.groupBy("route").count().collect()), default=0))
+        return pieces
+
+    monkeypatch.setattr(repeated_passages, "_contents", measured)
+    monkeypatch.setattr(repeated_passages, "SHARD_PASSAGES", 40)
+    found = repeated_passages.remove_repeats(spark.createDataFrame(corpus, "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in found.collect()} == _kept(corpus)
+    assert 0 < max(sizes) <= 40
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark, odd_documents, rows):
     corpus = _corpus()
     found = similar_groups.similar_groups(spark.createDataFrame(corpus, "doc_id long, text string"))

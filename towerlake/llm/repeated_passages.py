@@ -11,6 +11,9 @@ windows share it.  Neighbouring windows with one anchor travel as one passage.
    to the shard of their anchor.  There an FM-index over the passages is
    searched backwards for each of their windows, and windows that match at an
    earlier place are reported.
+4. Where more passages differ around one anchor than an index should hold (a
+   phrase that many documents share, each with other words beside it), windows
+   are grouped by their hash instead, which no single task has to do alone.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from towerlake.session import shared_dir
 WINDOW = 20
 ANCHOR = 6
 SHARD_PASSAGES = 20_000
-"""Passages per FM-index, on average."""
+"""Passages per FM-index, on average, and the most around one anchor that go to an index."""
 
 PASSAGES = "anchor long, body long, doc_id long, start int, windows int"
 SPANS = "doc_id long, start int, length int"
@@ -96,14 +99,18 @@ def passages(documents: DataFrame) -> DataFrame:
     return texts(documents).mapInArrow(run, PASSAGES)
 
 
+def _with_places(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts that hold wanted passages, with the list of their places as ``p``."""
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("p"))
+    return texts(documents).join(places, "doc_id")
+
+
 def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The words of the wanted passages, as hashes, cut once more.
 
     Pieces are runs of windows that also share their largest anchor hash, so
     that a phrase found in many contexts does not fill one shard.
     """
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("p"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, bounds = hashed_words(batch["text"])
@@ -121,8 +128,29 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                                           words[_ranges(begin, lengths)[1]].view(np.int64))],
                 names=["route", "doc_id", "start", "words"])
 
-    return (texts(documents).join(places, "doc_id")
-            .mapInArrow(run, "route long, doc_id long, start int, words array<long>"))
+    return _with_places(documents, wanted).mapInArrow(
+        run, "route long, doc_id long, start int, words array<long>")
+
+
+def _equal_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Windows of the wanted passages that also stand earlier in one, found by their hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, bounds = hashed_words(batch["text"])
+            text, start, windows = _spans_of(batch["p"], "windows")
+            span, at = _ranges(bounds[text] + start, windows)
+            yield pa.record_batch(
+                [gram_hashes(words, WINDOW)[at].view(np.int64),
+                 batch["doc_id"].take(pa.array(text[span])),
+                 (at - bounds[text[span]]).astype(np.int32)], names=["window", "doc_id", "start"])
+
+    windows = _with_places(documents, wanted).mapInArrow(
+        run, "window long, doc_id long, start int").checkpoint()
+    place = F.struct("doc_id", "start")
+    first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    return (windows.join(first, "window").where(place != F.col("first"))
+            .select("doc_id", "start", F.lit(WINDOW).alias("length")))
 
 
 def _search_shard(key: tuple, table: pa.Table) -> pa.Table:
@@ -173,13 +201,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     copies = (shared.join(first.select("anchor", "body", "first"), ["anchor", "body"])
               .where(F.struct("doc_id", "start") != F.col("first"))
               .select("doc_id", "start", (F.col("windows") + WINDOW - 1).alias("length")))
-    variants = (first.join(first.groupBy("anchor").count().where("count > 1"), "anchor")
-                .select("first.doc_id", "first.start", "windows"))
-    shards = 1 + first.count() // SHARD_PASSAGES
-    searched = (_contents(documents, variants)
+    around = first.groupBy("anchor").count()
+    total, most = around.agg(F.sum("count"), F.max("count")).first()
+    variants = (first.join(around.where("count > 1"), "anchor")
+                .select("first.doc_id", "first.start", "windows", "count"))
+    shards = 1 + (total or 0) // SHARD_PASSAGES
+    searched = (_contents(documents, variants.where(F.col("count") <= SHARD_PASSAGES))
                 .groupBy(F.pmod("route", F.lit(shards)).alias("shard"))
                 .applyInArrow(_search_shard, SPANS))
-    return copies.unionByName(searched)
+    spans = copies.unionByName(searched)
+    if (most or 0) > SHARD_PASSAGES:
+        common = variants.where(F.col("count") > SHARD_PASSAGES)
+        spans = spans.unionByName(_equal_windows(documents, common))
+    return spans
 
 
 def without_repeats(documents: DataFrame, spans: DataFrame) -> DataFrame:
