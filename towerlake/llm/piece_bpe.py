@@ -73,7 +73,8 @@ class PieceVocabulary:
                 ids[piece] = i
                 self.token_bytes[i] = piece.replace(SPACE, " ").encode()
         self.token_sizes = np.array([len(b) for b in self.token_bytes], dtype=np.int64)
-        self.starts_word = np.array([b[:1] == b" " for b in self.token_bytes])
+        self.starts_word = np.zeros(size, dtype=bool)
+        self.starts_word[[i for piece, i in ids.items() if piece[0] == SPACE]] = True
 
         # Symbols are pieces by id, and all other characters by code point behind them.
         self.size = size
@@ -189,8 +190,10 @@ class PieceVocabulary:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; control ids are silent, bytes that are no UTF-8 become U+FFFD."""
+        ids = [i for i in ids if self.token_bytes[i]]
         data = b"".join(map(self.token_bytes.__getitem__, ids))
-        return data.removeprefix(b" ").decode("utf-8", "towerlake.each_byte")
+        added = 1 if ids and self.starts_word[ids[0]] else 0
+        return data[added:].decode("utf-8", "towerlake.each_byte")
 
 
 codecs.register_error("towerlake.each_byte", lambda e: ("�" * (e.end - e.start), e.end))
