@@ -1,6 +1,7 @@
 """Text that looks almost right is refused, and a rebuilt day can become empty."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.helpers import by_offset, feed
 from towerlake.functions import from_epoch_ms, is_uuid, json_map, parse_call_time
 from towerlake.operators.cdc import SUBSCRIBERS_TOPIC, decode_changes
 from towerlake.operators.graph import connected_components
+from towerlake.plans import quality
 from towerlake.plans.daily import _overwrite_days
 
 
@@ -60,3 +62,22 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(300).selectExpr("id as src", "id + 1 as dst")
     labels = connected_components(chain).select("component").distinct().collect()
     assert [r[0] for r in labels] == [0]
+
+
+def test_text_behind_an_object_is_refused(spark):
+    good = ['{"a":1}', ' {"a":[{"b":1}]} ', '{"a":"}]"}', "{}", '{"a":[{"b":[{}]} ]}']
+    bad = ['{"a":1}] x', '{"a":1}]', '{"a":1} ] [{"a":1}', '{"a":[{"b":1}]}] {', '{"a":1}}', "[]",
+           '{"a":1},"y":{}', '{"a":1}],"y":[{}', '{"a":1}{"b":2}', "1", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "payload string")
+    found = [r[0] for r in rows.select(json_map(F.col("payload")).isNotNull()).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)
+
+
+def test_lag_of_a_change_with_an_impossible_commit_time(spark, tmp_path):
+    # Made-up change events; the second commit time lies outside every calendar.
+    events = [json.dumps({"op": "u", "ts_ms": 5000, "source": {"ts_ms": t}, "after": None})
+              for t in (2000, 9_000_000_000_000_000_000, -9_000_000_000_000_000_000)]
+    for name in ("change_feed", "tower_feed"):
+        feed(spark, "telecom.public.subscribers", events[:3 if name == "change_feed" else 0]
+             ).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [r.max_lag_ms for r in quality.change_lag(spark, str(tmp_path)).collect()] == [3000]

@@ -17,11 +17,17 @@ def json_map(col: Column | str) -> Column:
     """Parse JSON object text into ``map<string,string>`` (null if not one object).
 
     The parser ignores what follows a value.  Read as the only item of an array,
-    text with anything after the object, or with a second one, is refused.
+    text with anything after the object, or with a second one, is refused.  Only a
+    ``]`` after the object could close that array early, so text that may have one
+    must also read as the only field of an object.
     """
+    col = F.col(col) if isinstance(col, str) else col
     items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
                         {"allowSingleQuotes": "false"})
-    return F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, x[0]))[0]
+    field = F.from_json(F.concat(F.lit('{"x":'), col, F.lit("}")), "map<string,string>",
+                        {"allowSingleQuotes": "false"})
+    whole = ~col.rlike(r"\}\s*\]") | (F.size(field) == 1)
+    return F.transform(F.array(items), lambda x: F.when((F.size(x) == 1) & whole, x[0]))[0]
 
 
 def key_absent(m: Column, key: str) -> Column:

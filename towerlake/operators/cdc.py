@@ -170,7 +170,8 @@ def decode_changes(feed: DataFrame) -> DataFrame:
         json_map(env["before"]).alias("before"),
         F.coalesce(env["op"], F.lit("None")).alias("op"),
         F.when(typed["ts_ms"].between(*EPOCH_MS_RANGE), typed["ts_ms"]).alias("capture_ts_ms"),
-        typed["source"]["ts_ms"].alias("source_ts_ms"),
+        F.when(typed["source"]["ts_ms"].between(*EPOCH_MS_RANGE), typed["source"]["ts_ms"])
+        .alias("source_ts_ms"),
     )
     image_ok = F.lit(True)
     for topic, table in TABLES.items():
