@@ -90,12 +90,11 @@ def subscriber_events(spark: SparkSession, tables: str) -> DataFrame:
     return images.unionByName(tombstones)
 
 
-def merge_subscriber_dim(spark: SparkSession, tables: str,
-                         first_day: str = "2026-03-01") -> DataFrame:
+def merge_subscriber_dim(spark: SparkSession, tables: str) -> DataFrame:
     """Maintain a stored subscriber dimension by upserting each day's landed
-    changes (by arrival day, from ``first_day``), then return its live rows."""
+    changes (by arrival day, from the earliest), then return its live rows."""
     events = subscriber_events(spark, tables).withColumn("land_date", F.to_date("broker_ts"))
-    events = events.where(F.col("land_date") >= F.lit(first_day).cast("date")).checkpoint()
+    events = events.checkpoint()
     days = sorted(r[0] for r in events.select("land_date").distinct().collect())
     path = run_folder(spark, "subscriber-dim")
     for day in days:
