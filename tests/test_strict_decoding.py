@@ -11,7 +11,7 @@ from towerlake.functions import from_epoch_ms, is_uuid, json_map, parse_call_tim
 from towerlake.operators.cdc import SUBSCRIBERS_TOPIC, decode_changes
 from towerlake.operators.graph import connected_components
 from towerlake.plans import quality
-from towerlake.plans.daily import _overwrite_days
+from towerlake.plans.daily import overwrite_days
 
 
 def _one(spark, value, kind, expression):
@@ -50,9 +50,9 @@ def test_impossible_moments_are_rejected(spark):
 def test_a_day_rebuilt_to_nothing_loses_its_rows(spark, tmp_path):
     days, path = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)], f"{tmp_path}/layer"
     rows = spark.createDataFrame([(d, i) for d in days for i in range(3)], "call_date date, k int")
-    _overwrite_days(rows, path, days, ["k"])
+    overwrite_days(rows, path, days, ["k"])
     assert spark.read.parquet(path).count() == 6
-    _overwrite_days(rows.where("k > 5"), path, days[1:], ["k"])
+    overwrite_days(rows.where("k > 5"), path, days[1:], ["k"])
     left = spark.read.schema(rows.schema).parquet(path)
     assert {r.call_date for r in left.collect()} == {days[0]}
     assert left.count() == 3
