@@ -1,6 +1,7 @@
 """Quality rules, toxicity, licences, web archives and the pipeline on made-up rows."""
 
 import hashlib
+import math
 import random
 import re
 import textwrap
@@ -58,18 +59,43 @@ def test_noise_is_rejected_and_plain_text_kept(spark):
         assert row.kept == (row.doc_id % 5 != 0)
 
 
-def test_each_ngram_has_its_own_weight(spark):
+def test_many_rare_ngrams_are_told_apart(spark):
     """Made-up words, far more than fit a small table: half only in good texts, half in others."""
     rows = [(i, " ".join(f"{'good' if i % 2 else 'junk'}{'abcdefghij'[i // 2 % 10]}"
                          f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + i // 20)}"
                          for k in range(600))) for i in range(400)]
     documents = spark.createDataFrame(rows + [(i + 400, t) for i, t in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
-    weights = quality.gram_weights(documents, quality.trusted_ids(labels))
-    assert weights.count() > 400_000
+    counts = quality.gram_counts(documents, quality.trusted_ids(labels), quality.counter_count(0))
+    totals = counts.selectExpr("sum(total)", "sum(good)", "count_if(total > 0)").first()
+    assert tuple(totals)[:2] == (800 * 1199, 200 * 1199) and totals[2] > 250_000
     assert all(r.kept == bool(r.doc_id % 2) for r in quality.judge(documents, labels).collect())
 
 
+def test_scores_and_verdicts_follow_exact_counts(spark):
+    """With fewer n-grams than counters, hashing hardly shows."""
+    documents, labels = _articles(spark)
+    good = {r.doc_id for r in labels.collect() if r.quality}
+    grams = {r.doc_id: Counter(w := r.text.split()) + Counter(zip(w, w[1:]))
+             for r in documents.collect()}
+    total, trusted = Counter(), Counter()
+    for doc_id, own in grams.items():
+        total.update(own)
+        trusted.update(own if doc_id in good else {})
+    share = sum(trusted.values()) / sum(total.values())
+    for row in quality.judge(documents, labels).collect():
+        own = grams[row.doc_id]
+        exact = sum(n * math.log((trusted[g] + 1) / (total[g] * share + 1))
+                    for g, n in own.items()) / sum(own.values())
+        assert abs(row.score - exact) < 0.5 / quality.STEPS
+        assert row.kept == (exact >= quality.THRESHOLD and not row.base_failed)
+
+
+def test_counters_grow_with_the_corpus():
+    sizes = [quality.counter_count(10 ** n) for n in (0, 8, 9, 10, 14)]
+    assert sizes == [1 << 19, 1 << 19, 1 << 22, 1 << 26, 1 << 26]
+
+
 def test_all_good_documents_are_trusted(spark):
     labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
     assert quality.trusted_ids(labels).count() == 30_000

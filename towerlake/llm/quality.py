@@ -1,10 +1,10 @@
 """Quality rules and a language-model verdict on documents, in DataFrame functions.
 
 Plain counts catch documents that are too short or repeat themselves.  For the
-rest, every n-gram is counted in all documents marked as good and in the whole
-corpus; a text passes if, per n-gram, good documents hold it about as often as
-their share of the corpus lets expect.  Text that good documents never hold
-(table debris, symbol noise) makes the ratio fall.
+rest, every word and pair of words is counted, hashed, in all documents marked as
+good and in the whole corpus; a text passes if, per n-gram, good documents hold it
+about as often as their share of the corpus lets expect.  Text that good documents
+never hold (table debris, symbol noise) makes the ratio fall.
 """
 
 from __future__ import annotations
@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.llm.corpus import read_table, texts
-
-UNIT = 1e-9
-"""Weights are whole multiples of this, so that their sums do not depend on the order."""
+from towerlake.session import shared_dir
+
+STEPS = 8
+"""Weights are whole multiples of one nat divided by this, from -127 to 127."""
+CHARACTERS_PER_COUNTER = 128
+COUNTER_BITS = 19, 26
+"""Fewest and most counters, as powers of two.  The most take 64 MB; beyond, more n-grams share each."""
+BLOCK_BITS = 12
+"""Weights stand in blocks of 2 to this power."""
 THRESHOLD = -0.2
 """Least mean log-likelihood ratio per n-gram (in nats) of a document that is kept."""
 MIN_WORDS = 10
@@ -25,8 +31,6 @@ WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
-TOKEN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
-"""What n-grams are made of: runs of letters, of digits and of other characters."""
 
 
 def _total(array: Column) -> Column:
@@ -47,18 +51,31 @@ def _with_next(array: str, steps: int, combine: Callable[[Column, Column], Colum
     return F.zip_with(array, _from(array, steps + 1), lambda a, b: combine(a, b))
 
 
-def base_counts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, the counts of the base rules, and ``base_failed``.
+def _hashed(documents: DataFrame) -> DataFrame:
+    """Add ``words``, the hash of each (``hashes``) and of each with the next (``twos``).
+
+    The last of ``twos`` has no next word and stands for none.
+    """
+    return (documents.withColumn("words", F.array_remove(F.split("text", SEPARATORS), ""))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+            .withColumn("twos", _with_next("hashes", 1, F.xxhash64)))
+
+
+def _grams() -> Column:
+    """Hashes of all words and pairs of neighbours."""
+    pairs = F.greatest(F.size("hashes") - 1, F.lit(0))
+    return F.concat("hashes", F.slice("twos", F.lit(1), pairs))
+
+
+def base_counts(rows: DataFrame, score: Column) -> DataFrame:
+    """``doc_id``, ``text``, the counts of the base rules, ``base_failed`` and ``score``.
 
     Words that lie in a repeated window are found inside each row: windows are
     hashed, and only where some are equal are they sorted with their positions.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    found = (texts(documents)
-             .withColumn("words", F.array_remove(F.split("text", SEPARATORS), ""))
-             .withColumn("lines", lines)
-             .withColumn("n_words", F.size("words").cast("long"))
-             .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
+    found = (_hashed(rows).withColumn("lines", lines)
+             .withColumn("n_words", F.size("words").cast("long")))
     window = F.slice(F.zip_with("fours", _from("hashes", WINDOW), lambda a, b: F.xxhash64(a, b)),
                      1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)).cast("int"))
     placed = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
@@ -68,8 +85,7 @@ def base_counts(documents: DataFrame) -> DataFrame:
     repeated = F.sort_array(F.array_distinct(F.flatten(F.array_compact(equal))))
     covered = _total(_with_next("repeated", 1, lambda p, q: F.least(
         F.coalesce(q - p, F.lit(WINDOW)), F.lit(WINDOW)).cast("long")))
-    return (found.withColumn("twos", _with_next("hashes", 1, F.xxhash64))
-            .withColumn("fours", _with_next("twos", 2, F.xxhash64))
+    return (found.withColumn("fours", _with_next("twos", 2, F.xxhash64))
             .withColumn("windows", window)
             .withColumn("placed", placed)
             .withColumn("repeated", repeated)
@@ -78,45 +94,65 @@ def base_counts(documents: DataFrame) -> DataFrame:
                     F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")
                     .alias("n_dup_lines"),
-                    F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
+                    F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"),
+                    score.alias("score"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
                 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
 
 
-def _grams() -> Column:
-    """A row for each token and each pair of neighbours in ``text``, as a 64-bit hash."""
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0))
-    return F.explode(F.concat(F.transform(tokens, lambda t: F.xxhash64(t)), F.zip_with(
-        tokens, F.slice(tokens, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))))
-
-
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """Ids of all documents labelled good."""
     return (labels.where("quality = 1 and doc_id is not null")
             .select(F.col("doc_id").cast("long").alias("doc_id")).distinct())
 
 
-def gram_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``gram`` and ``weight``, in multiples of ``UNIT``, for each n-gram of the corpus.
+def counter_count(characters: int) -> int:
+    """How many counters the n-grams of a corpus share: a power of two that grows with it."""
+    wanted = (characters // CHARACTERS_PER_COUNTER).bit_length() - 1
+    return 1 << min(max(wanted, COUNTER_BITS[0]), COUNTER_BITS[1])
 
-    The weight is the log ratio of the n-gram's count in trusted documents to the
-    count expected from their share of all characters, with one added to both.
-    Without trusted documents every weight is 0.
+
+def gram_counts(documents: DataFrame, trusted: DataFrame, counters: int) -> DataFrame:
+    """``counter``, ``good``, ``total``: n-grams in trusted and in all documents.
+
+    Every word and every pair of neighbours counts.  There are as many tasks as
+    cores, and each adds up its whole share before anything is shuffled.
     """
-    marked = (texts(documents).join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
-              .withColumn("good", F.coalesce("good", F.lit(0))))
-    size = F.char_length("text").cast("long")
-    share = marked.agg(F.sum(size * F.col("good")) / F.nullif(F.sum(size), F.lit(0))).first()[0]
-    ratio = (F.sum("good") + 1) / (F.count("*") * F.lit(float(share or 0)) + 1)
-    return (marked.select(_grams().alias("gram"), "good").groupBy("gram")
-            .agg(F.round(F.log(ratio) / UNIT).cast("long").alias("weight")))
+    marked = documents.join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
+    marked = marked.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    found = _hashed(marked).select(F.explode(_grams()).alias("gram"),
+                                   F.coalesce("good", F.lit(0)).alias("good"))
+    every = documents.sparkSession.range(counters).select(
+        F.col("id").alias("counter"), F.lit(0).alias("good"), F.lit(0).alias("one"))
+    return (found.select(_counter(F.col("gram"), counters).alias("counter"), "good",
+                         F.lit(1).alias("one"))
+            .groupBy("counter").agg(F.sum("good").alias("good"), F.sum("one").alias("one"))
+            .unionByName(every).groupBy("counter")
+            .agg(F.sum("good").alias("good"), F.sum("one").alias("total")))
+
 
+def _counter(gram: Column, counters: int) -> Column:
+    return gram.bitwiseAND(F.lit(counters - 1))
 
-def gram_scores(documents: DataFrame, weights: DataFrame) -> DataFrame:
-    """``text_hash`` and ``score``, the mean weight, for each text that has n-grams."""
-    return (texts(documents).select(F.xxhash64("text").alias("text_hash"), _grams().alias("gram"))
-            .join(weights, "gram").groupBy("text_hash")
-            .agg((F.sum("weight") / F.count("*") * UNIT).alias("score")))
+
+def gram_weights(counts: DataFrame) -> DataFrame:
+    """One row with ``weights``: blocks of one weight per counter, in eighths of a nat.
+
+    The weight is the log ratio of a counter's n-grams in trusted documents to the
+    number expected from their share of all n-grams, with one added to both.
+    Without trusted documents every weight is 0.
+    """
+    share = counts.agg(F.coalesce(F.sum("good") / F.nullif(F.sum("total"), F.lit(0)), F.lit(0.0))).scalar()
+    ratio = F.log((F.col("good") + 1) / (F.col("total") * share + 1))
+    weight = F.greatest(F.least(F.round(ratio * STEPS), F.lit(127)), F.lit(-127)).cast("tinyint")
+    size = 1 << BLOCK_BITS
+    blocks = (counts.select((F.col("counter") / size).cast("long").alias("block"), "counter",
+                            weight.alias("weight"))
+              .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("counter", "weight")))
+                                    .alias("members"))
+              .select("block", F.col("members.weight").alias("weights")))
+    return (blocks.agg(F.sort_array(F.collect_list(F.struct("block", "weights"))).alias("blocks"))
+            .select(F.col("blocks.weights").alias("weights")))
 
 
 def judge(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,11 +162,26 @@ def judge(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     text without any.  ``kept`` is false if ``base_failed``, else whether the
     score reaches ``threshold``.  A null text has no words and so fails; repeated
     rows are judged alike; columns other than ``doc_id`` and ``text`` are ignored.
+
+    The weights take one byte per counter and go to every task, which scores documents
+    as it reads them.
     """
-    scores = gram_scores(documents, gram_weights(documents, trusted_ids(labels)))
-    return (base_counts(documents).withColumn("text_hash", F.xxhash64("text")).drop("text")
-            .join(scores, "text_hash", "left")
-            .withColumn("score", F.coalesce("score", F.lit(0.0)))
+    shared_dir(documents.sparkSession)
+    rows = texts(documents)
+    characters = rows.agg(F.sum(F.char_length("text").cast("long"))).first()[0] or 0
+    counters = counter_count(characters)
+    counts = gram_counts(rows, trusted_ids(labels), counters).checkpoint()
+    # The optimizer moves the subquery to where the column is used, so rows do not carry it.
+    scored = rows.withColumn("weights", gram_weights(counts).checkpoint().scalar())
+    size = F.lit(1 << BLOCK_BITS)
+
+    def weight(gram: Column) -> Column:
+        counter = _counter(gram, counters)
+        return F.col("weights")[(counter / size).cast("int")][(counter % size).cast("int")]
+
+    total = F.aggregate(_grams(), F.lit(0).cast("long"), lambda a, gram: a + weight(gram))
+    score = F.coalesce(total / F.nullif(2 * F.size("words") - 1, F.lit(-1)) / STEPS, F.lit(0.0))
+    return (base_counts(scored, score)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "score"))
