@@ -55,6 +55,9 @@ class WindowAligner:
         self._bytes, self._pieces = load_vocabulary(byte_file), piece_encoder(piece_file)
         self._a = _Side(self._bytes.token_bytes)
         self._b = _Side(dict(enumerate(self._pieces.vocabulary.token_bytes)))
+        self._second_names = 2 * len(self._a.tokens)
+        self._names = [f"{sign}{i}" for side, opening in ((self._a, ";"), (self._b, "|"))
+                       for i in range(len(side.tokens)) for sign in (",", opening)]
         self._forget()
 
     def _forget(self) -> None:
@@ -85,26 +88,36 @@ class WindowAligner:
         window_ends = np.cumsum([len(a) // 4 for a, _ in windows])
         borders = ends[0][window_ends - 1]
         # Between two neighbouring ends lies one token of each side: they overlap just there.
-        cuts = np.union1d(*ends)
+        cuts = np.sort(np.concatenate(ends), kind="stable")
+        cuts = cuts[np.append(cuts[:-1] != cuts[1:], True)]
         pairs = [ids[np.searchsorted(end, cuts)].astype(np.int64) for ids, end in zip(sides, ends)]
         shared, in_a, in_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        a, b = ([str(i) for i in ids.tolist()] for ids in sides)
-        groups, i, j = [], 0, 0
-        for next_i, next_j in zip((in_a + 1).tolist(), (in_b + 1).tolist()):
-            groups.append(f"{','.join(a[i:next_i])}|{','.join(b[j:next_j])}")
-            i, j = next_i, next_j
         links, parts = (np.searchsorted(ends_of, borders) + 1 for ends_of in (cuts, shared))
         counts = np.diff(np.column_stack([parts, links]), axis=0, prepend=0)
         first = len(self._links) + links - counts[:, 1]
-        start = 0
-        for end in parts.tolist():
-            self._groups.append(";".join(groups[start:end]))
+        names, start = self._written(sides, in_a + 1, in_b + 1), 0
+        for end in (window_ends + np.cumsum([len(b) // 4 for _, b in windows])).tolist():
+            self._groups.append("".join(names[start:end]))
             start = end
         self._number.update(zip(windows, range(len(self._number), len(self._groups))))
         self._counts = np.concatenate([self._counts, np.column_stack([counts, first])])
         self._links = np.append(self._links, (pairs[0] << 32) + pairs[1])
         self._ids += sum(map(len, sides))
 
+    def _written(self, sides: list[np.ndarray], a_ends: np.ndarray, b_ends: np.ndarray
+                 ) -> list[str]:
+        """The ids of all groups as text, each behind the sign that parts it from the last."""
+        order = np.empty(sum(map(len, sides)), dtype=np.int64)
+        before = np.append(0, b_ends[:-1]), a_ends
+        shift = 0
+        for ids, group_ends, others in zip(sides, (a_ends, b_ends), before):
+            sizes = np.diff(group_ends, prepend=0)
+            opens = np.zeros(len(ids), dtype=np.int64)
+            opens[group_ends - sizes] = 1
+            order[np.arange(len(ids)) + np.repeat(others, sizes)] = 2 * ids + opens + shift
+            shift = self._second_names
+        return list(map(self._names.__getitem__, order.tolist()))
+
     def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
         """For each text: groups, links, their digest, and the distinct id pairs with counts."""
         if self._ids > KNOWN_IDS:
@@ -133,8 +146,8 @@ class WindowAligner:
                 continue
             groups, links, first = self._counts[own].T
             pairs, times = np.unique(self._links[gather(first, links)], return_counts=True)
-            text = ";".join(map(self._groups.__getitem__, own.tolist()))
-            yield (int(groups.sum()), int(links.sum()), hashlib.sha256(text.encode()).hexdigest(),
+            text = "".join(map(self._groups.__getitem__, own.tolist()))
+            yield (int(groups.sum()), int(links.sum()), hashlib.sha256(text[1:].encode()).hexdigest(),
                    pairs >> 32, pairs & 0xFFFFFFFF, times)
 
 
