@@ -9,6 +9,7 @@ segment number, verifies the total length and undoes the framing.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -29,6 +30,8 @@ SHORTEST_REVISIT = 1000
 """Pages with smaller payloads are always stored in full."""
 VERSION = b"WARC/1.1"
 ID = "<urn:page:%d>"
+GZIP = b"\x1f\x8b"
+"""How a compressed archive begins; plain ones are read as well."""
 
 
 def chunked(payload: bytes, size: int = CHUNK) -> bytes:
@@ -113,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     (rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
      .mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE)
-     .text(folder))
+     .option("compression", "gzip").text(folder))
 
 
 def split_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -153,7 +156,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             rows = []
-            for f, block in split_records(batch["content"][0].as_py()):
+            content = batch["content"][0].as_py()
+            if content.startswith(GZIP):
+                content = gzip.decompress(content)
+            for f, block in split_records(content):
                 if f.get("warc-type") in {"response", "revisit", "continuation"}:
                     number, total = (f.get(f"warc-segment-{x}") for x in ("number", "total-length"))
                     rows.append((f.get("warc-segment-origin-id", f["warc-record-id"]),
