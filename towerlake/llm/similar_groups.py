@@ -36,6 +36,8 @@ MINIMA = 2
 """Minimum hashes by which similar texts find their first group."""
 COUNTERS = 1 << 18
 """Shared counters that tell frequent shingles from rare ones; they only set an order."""
+BROADCAST_IDS = 1_000_000
+"""Most ids that are sent to every executor to pick texts; more are joined by a shuffle."""
 
 
 def shingles(texts_: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -117,7 +119,10 @@ def rare_shingles(documents: DataFrame, levels: np.ndarray, size: int = SHINGLE,
 
 def linked(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE,
            percent: int = PERCENT) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole shingle sets are alike enough."""
+    """Those of the pairs ``a``, ``b`` whose whole shingle sets are alike enough.
+
+    Only texts that stand in a pair are moved to where they are compared.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             keep = []
@@ -126,7 +131,11 @@ def linked(documents: DataFrame, pairs: DataFrame, size: int = SHINGLE,
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    named = texts(documents)
+    pairs = pairs.checkpoint()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if paired.count() <= BROADCAST_IDS:
+        paired = F.broadcast(paired)
+    named = texts(documents).join(paired, "doc_id", "left_semi")
     return (pairs.join(named.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
             .join(named.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
             .select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
