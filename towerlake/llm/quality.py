@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerlake.functions import parsed_once
 from towerlake.llm.corpus import read_table, texts
 from towerlake.session import shared_dir
 
@@ -67,8 +68,8 @@ def _grams() -> Column:
     return F.concat("hashes", F.slice("twos", F.lit(1), pairs))
 
 
-def base_counts(rows: DataFrame, score: Column) -> DataFrame:
-    """``doc_id``, ``text``, the counts of the base rules, ``base_failed`` and ``score``.
+def base_counts(rows: DataFrame) -> DataFrame:
+    """``doc_id``, the counts of the base rules, ``base_failed`` and ``grams``.
 
     Words that lie in a repeated window are found inside each row: windows are
     hashed, and only where some are equal are they sorted with their positions.
@@ -89,13 +90,13 @@ def base_counts(rows: DataFrame, score: Column) -> DataFrame:
             .withColumn("windows", window)
             .withColumn("placed", placed)
             .withColumn("repeated", repeated)
-            .select("doc_id", "text", "n_words",
+            .select("doc_id", "n_words",
                     F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")
                     .alias("n_dup_lines"),
                     F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"),
-                    score.alias("score"))
+                    _grams().alias("grams"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
                 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
 
@@ -171,17 +172,20 @@ def judge(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     characters = rows.agg(F.sum(F.char_length("text").cast("long"))).first()[0] or 0
     counters = counter_count(characters)
     counts = gram_counts(rows, trusted_ids(labels), counters).checkpoint()
-    # The optimizer moves the subquery to where the column is used, so rows do not carry it.
-    scored = rows.withColumn("weights", gram_weights(counts).checkpoint().scalar())
-    size = F.lit(1 << BLOCK_BITS)
+    # The optimizer moves the subquery to where the column is used, so that rows do not carry
+    # a copy of the weights.  It can do so as the generator keeps the steps before it apart.
+    counted = parsed_once(base_counts(rows)).withColumn(
+        "weights", gram_weights(counts).checkpoint().scalar())
 
     def weight(gram: Column) -> Column:
-        counter = _counter(gram, counters)
-        return F.col("weights")[(counter / size).cast("int")][(counter % size).cast("int")]
-
-    total = F.aggregate(_grams(), F.lit(0).cast("long"), lambda a, gram: a + weight(gram))
-    score = F.coalesce(total / F.nullif(2 * F.size("words") - 1, F.lit(-1)) / STEPS, F.lit(0.0))
-    return (base_counts(scored, score)
+        counter = _counter(gram, counters).cast("int")
+        return F.col("weights")[F.shiftright(counter, BLOCK_BITS)][
+            counter.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))]
+
+    total = F.aggregate("grams", F.lit(0).cast("long"), lambda a, gram: a + weight(gram))
+    return (counted.withColumn("total", total)
+            .withColumn("score", F.coalesce(F.col("total") / F.nullif(
+                2 * F.col("n_words") - 1, F.lit(-1)) / STEPS, F.lit(0.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "score"))
