@@ -91,6 +91,13 @@ def test_scores_and_verdicts_follow_exact_counts(spark):
         assert row.kept == (exact >= quality.THRESHOLD and not row.base_failed)
 
 
+def test_many_trusted_ids_are_joined_by_a_shuffle(spark, monkeypatch):
+    documents, labels = _articles(spark)
+    want = sorted(map(tuple, quality.judge(documents, labels).collect()))
+    monkeypatch.setattr(quality, "BROADCAST_IDS", 0)
+    assert sorted(map(tuple, quality.judge(documents, labels).collect())) == want
+
+
 def test_counters_grow_with_the_corpus():
     sizes = [quality.counter_count(10 ** n) for n in (0, 8, 9, 10, 14)]
     assert sizes == [1 << 19, 1 << 19, 1 << 22, 1 << 26, 1 << 26]

@@ -27,6 +27,8 @@ BLOCK_BITS = 12
 """Weights stand in blocks of 2 to this power."""
 THRESHOLD = -0.2
 """Least mean log-likelihood ratio per n-gram (in nats) of a document that is kept."""
+BROADCAST_IDS = 2_000_000
+"""Most trusted ids that are sent to every executor; with more, the texts are shuffled to them."""
 MIN_WORDS = 10
 WINDOW = 5
 MAX_REPEATED_PERCENT = 20
@@ -119,7 +121,10 @@ def gram_counts(documents: DataFrame, trusted: DataFrame, counters: int) -> Data
     Every word and every pair of neighbours counts.  There are as many tasks as
     cores, and each adds up its whole share before anything is shuffled.
     """
-    marked = documents.join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
+    trusted = trusted.withColumn("good", F.lit(1)).checkpoint()
+    if trusted.count() <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
+    marked = documents.join(trusted, "doc_id", "left")
     marked = marked.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
     found = _hashed(marked).select(F.explode(_grams()).alias("gram"),
                                    F.coalesce("good", F.lit(0)).alias("good"))
