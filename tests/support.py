@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("cdr_feed", "change_feed", "tower_feed", "subscriber_snapshot")
+RAW_TABLES = ("cdr_feed", "change_feed", "tower_feed", "subscriber_snapshot", "bill_archive")
 
 
 def data_dir(scale: str) -> str:

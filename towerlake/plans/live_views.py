@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlake.operators.metrics import GOLD_COLUMNS
 from towerlake.plans import views
 from towerlake.session import run_folder
 from towerlake.sources import feeds
-from towerlake.streaming import live
+from towerlake.storage import Layout
+from towerlake.streaming import hourly, live
 
 
 def _await(query) -> None:
@@ -29,12 +29,13 @@ def _folder(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def live_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    """Gold metrics of every tower-hour, kept current from the call stream."""
-    path, checkpoint = _folder(spark, "live-hourly")
-    source = _dump_stream(spark, tables, feeds.CDR_FEED)
-    _await(live.start_live_hourly(spark, source, views.current_subscribers(spark, tables),
-                                  views.current_towers(spark, tables), path, checkpoint))
-    return spark.read.parquet(path).select(*GOLD_COLUMNS, "call_date")
+    """Gold metrics of every tower-hour, kept current from the call and change streams."""
+    layout = Layout(run_folder(spark, "live-hourly"))
+    changes = (feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CHANGE_FEED))
+               .unionByName(feeds.stream_feed(spark, feeds.stream_path(tables, feeds.TOWER_FEED))))
+    calls = feeds.stream_feed(spark, feeds.stream_path(tables, feeds.CDR_FEED))
+    _await(hourly.start_live_hourly(spark, calls, changes, layout))
+    return hourly.read_live_hourly(spark, layout)
 
 
 def live_region_load(spark: SparkSession, tables: str) -> DataFrame:

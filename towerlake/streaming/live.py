@@ -3,7 +3,7 @@
 Each view is a streaming aggregation in update mode, written by a
 ``replace_rows`` sink into a stored table.  None of them sets a watermark on
 call time, so a call counts however late it arrives; their state grows with
-the number of groups (tower-hours, region windows, bills, call ids), not
+the number of groups (region windows, bills, call ids), not
 with the calls in them.  Repeated dump rows of one message are removed by its
 identity, which state keeps for good: a watermark would bound that state, but
 also drop every message older than it.
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from towerlake.functions import call_hour, is_uuid
+from towerlake.functions import is_uuid
 from towerlake.operators import cdc, cdr
-from towerlake.operators.metrics import COUNTED_TYPES, GOLD_COLUMNS
 from towerlake.plans.billing import billing_alert_history
 from towerlake.session import use_utc
 from towerlake.sources.feeds import MESSAGE_KEY
@@ -47,34 +46,6 @@ def _start(df: DataFrame, path: str, checkpoint: str, sink, available_now: bool
     return writer.start()
 
 
-def start_live_hourly(spark: SparkSession, source: DataFrame, subscribers: DataFrame,
-                      towers: DataFrame, path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Gold metrics per tower-hour of every day, updated as calls arrive.
-
-    ``subscribers`` and ``towers`` are static current-state DataFrames
-    (stream-static joins; a file-backed dimension is re-read each batch).
-    The exact distinct count keeps the set of subscribers per tower-hour.
-    """
-    use_utc(spark)
-    calls = live_calls(source).where(is_uuid("call_id"))
-    subs = subscribers.select(F.col("subscriber_id").alias("subscribers_id"))
-    tws = towers.select("tower_id", F.col("region").alias("tower_region"))
-    enriched = calls.join(subs, "subscribers_id").join(tws, "tower_id")
-    agg = (enriched.groupBy("tower_region", "tower_id", call_hour("call_start").alias("call_hour"),
-                            F.to_date("call_start").alias("call_date"))
-           .agg(F.count(F.lit(1)).cast("int").alias("total_calls"),
-                F.avg("duration_sec").cast("float").alias("avg_duration"),
-                F.max("duration_sec").cast("int").alias("max_duration"),
-                F.min("duration_sec").cast("int").alias("min_duration"),
-                F.size(F.collect_set("subscribers_id")).cast("int").alias("unique_subscribers"),
-                *[F.count_if(F.col("call_type") == t).cast("int").alias(n)
-                  for t, n in COUNTED_TYPES]))
-    sink = replace_rows(path, ["tower_region", "tower_id", "call_hour"], ["call_date"],
-                        lambda b: b.select(*GOLD_COLUMNS, "call_date"))
-    return _start(agg, path, checkpoint, sink, available_now)
-
-
 def start_live_region_load(spark: SparkSession, source: DataFrame, towers: DataFrame,
                            path: str, checkpoint: str, available_now: bool = True
                            ) -> StreamingQuery:
