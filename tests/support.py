@@ -68,8 +68,8 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, bool):
         return value
-    if isinstance(value, int):
-        return value
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     return value
 
 

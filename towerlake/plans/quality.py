@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerlake.operators import enrich
-from towerlake.operators.cdc import CAPTURED_TOPICS, SUBSCRIBERS, table_deletes
+from towerlake.operators.cdc import CAPTURED_TOPICS, SUBSCRIBERS, table_changes, table_deletes
+from towerlake.operators.state import latest_state_with_deletes
 from towerlake.plans import dimensions, views
 from towerlake.plans.medallion import enrich_as_of
+from towerlake.sources.feeds import SUBSCRIBER_SNAPSHOT, read_table
+from towerlake.sources.snapshots import snapshot_at as rows_at
 
 # International phone form: '+' and 8 to 15 ASCII digits, nothing else.
 PHONE_PATTERN = r"^\+[0-9]{8,15}\z"
@@ -161,3 +164,34 @@ def churn_events(spark: SparkSession, tables: str) -> DataFrame:
             .groupBy("event_date", "region")
             .agg(F.sum("deactivation").cast("long").alias("deactivations"),
                  F.sum("deletion").cast("long").alias("deletions")))
+
+
+def capture_reconciliation(spark: SparkSession, tables: str,
+                           snapshot_at: str = dimensions.SECOND_SNAPSHOT) -> DataFrame:
+    """Subscribers whose captured state differs from the source table at ``snapshot_at``.
+
+    Only changes committed by that moment count, by the source's own clock: the
+    capture may have been late.  Missing source text reads as 'NULL', as it does in
+    the changelog.
+    """
+    key, columns = "subscriber_id", ["name", "phone_number", "plan_type", "region", "join_date",
+                                     "status"]
+    decoded = views.change_messages(spark, tables, ("change_feed",)).where(
+        F.timestamp_millis("source_ts_ms") <= F.lit(snapshot_at).cast("timestamp"))
+    captured = latest_state_with_deletes(table_changes(decoded, SUBSCRIBERS),
+                                         table_deletes(decoded, SUBSCRIBERS), key, [key, *columns])
+    source = rows_at(read_table(spark, tables, SUBSCRIBER_SNAPSHOT), snapshot_at)
+    text = [F.coalesce(F.nullif(c, F.lit("")), F.lit("NULL")).alias(c) if c != "join_date"
+            else F.col(c) for c in columns]
+    both = (source.select(F.col(key).cast("long").alias(key), F.struct(*text).alias("source"))
+            .join(captured.select(F.col(key).cast("long").alias(key),
+                                  F.struct(*columns).alias("captured")), key, "full"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"source.{c}").eqNullSafe(F.col(f"captured.{c}")), F.lit(c)) for c in columns]))
+    finding = (F.when(F.col("captured").isNull(), F.lit("not_captured"))
+               .when(F.col("source").isNull(), F.lit("not_in_source"))
+               .when(F.size("fields") > 0, F.lit("differs")))
+    return (both.withColumn("fields", differing).withColumn("finding", finding)
+            .where("finding is not null")
+            .select(key, "finding", F.when(F.col("finding") == "differs", F.col("fields"))
+                    .alias("fields")))
