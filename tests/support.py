@@ -35,7 +35,8 @@ def duck_query(sql: str, tables: str, time_zone: str = "UTC", with_types: bool =
 
 _SPARK_TO_DUCK = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
                   "float": "FLOAT", "timestamp": "TIMESTAMP", "date": "DATE",
-                  "boolean": "BOOLEAN", "smallint": "SMALLINT", "tinyint": "TINYINT"}
+                  "boolean": "BOOLEAN", "smallint": "SMALLINT", "tinyint": "TINYINT",
+                  "array<string>": "VARCHAR[]"}
 
 
 def type_mismatches(spark_df, columns, types) -> list[str]:
