@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EVENT_ORDER = ("ts_ms", "msg_offset", "partition_id")
+SLICE_SECONDS = 60
+"""Length of the slices of time in which facts and versions of a key are merged."""
 
 
 def _order_struct() -> Column:
@@ -94,17 +96,56 @@ def version_history(changes: DataFrame, deletes: DataFrame, key: str,
         F.col("valid_to").isNull().alias("is_current"))
 
 
+def _slice(at: Column) -> Column:
+    return F.floor(F.unix_seconds(at) / SLICE_SECONDS)
+
+
+def sliced_versions(looked_up: DataFrame, history: DataFrame, fact_key: str, key: str, at: str
+                    ) -> DataFrame:
+    """Versions by key and slice of time: those that start in it and the one it starts with.
+
+    The first version of a slice is added only where ``looked_up`` has a row.  It is
+    found in a line of all versions and looked-up slices of a key, whose length is
+    bounded by time, not by the number of facts.
+    """
+    version = F.struct(*[F.col(c) for c in history.columns if c != key])
+    starts = history.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col("valid_from").alias("_at"), version.alias("_version"))
+    wanted = (looked_up.where(F.col(fact_key).isNotNull() & F.col(at).isNotNull())
+              .select(F.col(fact_key).alias("_key"), _slice(F.col(at)).alias("_slice")).distinct()
+              .withColumn("_at", F.timestamp_seconds(F.col("_slice") * SLICE_SECONDS)))
+    in_order = (Window.partitionBy("_key")
+                .orderBy("_at", F.col("_slice").asc_nulls_first(),
+                         F.col("_version.valid_to").asc_nulls_last())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = (wanted.unionByName(starts, allowMissingColumns=True)
+             .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+             .where(F.col("_slice").isNotNull() & F.col("_version").isNotNull()))
+    return first.unionByName(starts.withColumn("_slice", _slice(F.col("_at"))))
+
+
 def join_valid_version(facts: DataFrame, history: DataFrame, fact_key: str, key: str,
-                       at: str) -> DataFrame:
+                       at: str, looked_up: DataFrame | None = None) -> DataFrame:
     """Attach to each fact row the version of ``key`` valid at time ``at``.
 
-    An equi-join on the key, then the interval test ``valid_from <= at <
-    valid_to``: each fact meets only the versions of its own key, so the
-    intermediate size is bounded by versions per key, not by all pairs.
-    Facts with no valid version are dropped.
+    Facts and versions are merged in time order, within slices of a key's time: each
+    fact takes the last version that started by then, if it is still valid.  So a fact
+    never meets all versions of its key, and a key with very many facts is spread over
+    many tasks.  Facts with no valid version, key or time are dropped.  ``looked_up``
+    may name a cheaper table that holds the keys and times of all ``facts``.
     """
-    h = history.withColumnRenamed(key, "_hkey")
-    joined = facts.join(h, facts[fact_key] == h["_hkey"], "inner")
-    cond = ((F.col("valid_from") <= F.col(at))
-            & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
-    return joined.where(cond).drop("_hkey")
+    versions = sliced_versions(facts if looked_up is None else looked_up, history,
+                               fact_key, key, at)
+    rows = facts.where(F.col(fact_key).isNotNull() & F.col(at).isNotNull()).withColumns(
+        {"_key": F.col(fact_key), "_slice": _slice(F.col(at)), "_at": F.col(at),
+         "_fact": F.lit(True)})
+    in_order = (Window.partitionBy("_key", "_slice")
+                .orderBy("_at", F.col("_fact").asc_nulls_first(),
+                         F.col("_version.valid_to").asc_nulls_last())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (rows.unionByName(versions, allowMissingColumns=True)
+             .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+             .where(F.col("_fact") & F.col("_version").isNotNull()))
+    ends = F.col("_version.valid_to")
+    return (found.where(ends.isNull() | (F.col("_at") < ends))
+            .select(*facts.columns, "_version.*"))

@@ -67,7 +67,7 @@ def daily_region_report(spark: SparkSession, tables: str, run_date: str = DEFAUL
     layout = daily.new_layout(spark, "region-report")
     daily.ingest_dumps(spark, tables, layout)
     for day in daily.schedule(first_run_date, run_date):
-        refresh_reports(spark, layout, daily.run_day(spark, layout, day))
+        daily.run_day(spark, layout, day, then=lambda days: refresh_reports(spark, layout, days))
     report = spark.read.parquet(layout.path("region_report"))
     return report.select("call_date", *[c for c in report.columns if c != "call_date"])
 

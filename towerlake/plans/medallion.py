@@ -15,6 +15,7 @@ from towerlake.operators.metrics import gold_hourly as gold_metrics
 from towerlake.operators.state import join_valid_version
 from towerlake.plans import dimensions, views
 from towerlake.plans.views import DEFAULT_RUN_DATE
+from towerlake.session import shared_dir
 
 
 def silver_calls(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -50,7 +51,12 @@ def silver_calls_as_of(spark: SparkSession, tables: str,
 
 def enrich_as_of(calls: DataFrame, subscriber_versions: DataFrame,
                  tower_versions: DataFrame, keep_status: bool = False) -> DataFrame:
-    """Point-in-time enrichment of calls with versioned dimensions."""
+    """Point-in-time enrichment of calls with versioned dimensions.
+
+    The calls are stored first, because the joins read their keys and times as well.
+    """
+    shared_dir(calls.sparkSession)
+    calls = calls.checkpoint()
     subs = subscriber_versions.select(
         "subscriber_id", F.col("name").alias("subscriber_name"), "plan_type",
         F.col("status").alias("subscriber_status"), "valid_from", "valid_to")
@@ -59,7 +65,8 @@ def enrich_as_of(calls: DataFrame, subscriber_versions: DataFrame,
     towers = tower_versions.select(
         "tower_id", F.col("location").alias("tower_location"),
         F.col("region").alias("tower_region"), "valid_from", "valid_to")
-    both = join_valid_version(with_subs, towers, "tower_id", "tower_id", "call_start")
+    both = join_valid_version(with_subs, towers, "tower_id", "tower_id", "call_start",
+                              looked_up=calls)
     cols = list(enrich.SILVER_COLUMNS)
     out = both.withColumn("call_date", F.to_date("call_start"))
     if keep_status:
