@@ -35,6 +35,7 @@ CALL_COLUMNS = ["call_id", "subscribers_id", "call_start", "call_end", "duration
 # Columns of the landing (hot) table, in order.
 HOT_COLUMNS = ["partition_id", "msg_offset"] + CALL_COLUMNS
 
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 _TYPED_SCHEMA = "subscribers_id int, duration_sec int, tower_id int"
 # Message columns carried unchanged through decoding.
 RAW_COLUMNS = ("topic", "partition_id", "msg_offset", "broker_ts")
@@ -55,6 +56,36 @@ def reject_reason(payload: Column, m: Column, typed: Column) -> Column:
             .when(bad, F.lit("bad_number")))
 
 
+def _call_values(m: Column, numbers: dict[str, Column]) -> dict[str, Column]:
+    """The call columns of an accepted message, given its three numbers."""
+    return {"call_id": text_or_default(m, "call_id", "NULL"),
+            "subscribers_id": numbers["subscribers_id"],
+            "call_start": parse_call_time(m["call_start"]),
+            "call_end": parse_call_time(m["call_end"]),
+            "duration_sec": numbers["duration_sec"],
+            "call_type": F.nullif(m["call_type"], F.lit("")),
+            "tower_id": numbers["tower_id"]}
+
+
+def repair_numbers(rejects: DataFrame) -> DataFrame:
+    """Calls from ``bad_number`` rejects whose faulty numbers are integers sent as text.
+
+    Empty text counts as 0.  A message with any other fault gives no row.  All columns
+    but ``payload`` and ``reject_reason`` are kept beside the call's.
+    """
+    kept = [c for c in rejects.columns if c not in ("payload", "reject_reason")]
+    staged = rejects.where("reject_reason = 'bad_number'").select(
+        *kept, json_map("payload").alias("_m"),
+        F.from_json("payload", _TYPED_SCHEMA).alias("_t"))
+    m, typed = F.col("_m"), F.col("_t")
+    numbers = {field: F.when(typed[field].isNotNull(), typed[field])
+               .when(m[field].isNull() | (m[field] == ""), F.lit(0))
+               .when(m[field].rlike(INTEGER_TEXT), m[field].try_cast("int"))
+               for field in CDR_INT_FIELDS}
+    calls = staged.select(*kept, *[v.alias(name) for name, v in _call_values(m, numbers).items()])
+    return parsed_once(calls, tuple(kept)).dropna(subset=list(CDR_INT_FIELDS))
+
+
 def decode_cdr(messages: DataFrame, keep_payload: str = "rejects") -> DataFrame:
     """Decode CDR messages; one output row per input row.
 
@@ -72,16 +103,11 @@ def decode_cdr(messages: DataFrame, keep_payload: str = "rejects") -> DataFrame:
     m, typed = F.col("_m"), F.col("_t")
     reason = reject_reason(F.col("payload"), m, typed)
     ok = reason.isNull()
+    numbers = {field: F.coalesce(typed[field], F.lit(0)) for field in CDR_INT_FIELDS}
     columns = [
         "topic", "partition_id", "msg_offset", "broker_ts",
         reason.alias("reject_reason"),
-        F.when(ok, text_or_default(m, "call_id", "NULL")).alias("call_id"),
-        F.when(ok, F.coalesce(typed["subscribers_id"], F.lit(0))).alias("subscribers_id"),
-        F.when(ok, parse_call_time(m["call_start"])).alias("call_start"),
-        F.when(ok, parse_call_time(m["call_end"])).alias("call_end"),
-        F.when(ok, F.coalesce(typed["duration_sec"], F.lit(0))).alias("duration_sec"),
-        F.when(ok, F.nullif(m["call_type"], F.lit(""))).alias("call_type"),
-        F.when(ok, F.coalesce(typed["tower_id"], F.lit(0))).alias("tower_id"),
+        *[F.when(ok, value).alias(name) for name, value in _call_values(m, numbers).items()],
     ]
     if keep_payload == "all":
         columns.append(F.col("payload"))
