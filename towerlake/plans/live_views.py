@@ -9,7 +9,7 @@ from towerlake.plans import views
 from towerlake.session import run_folder
 from towerlake.sources import feeds
 from towerlake.storage import Layout
-from towerlake.streaming import hourly, live
+from towerlake.streaming import hourly, live, notices
 
 
 def _await(query) -> None:
@@ -74,3 +74,11 @@ def live_subscriber_sessions(spark: SparkSession, tables: str) -> DataFrame:
     _await(live.start_subscriber_sessions(spark, source, path, checkpoint))
     return spark.read.parquet(path).select("subscribers_id", "session_start", "session_end",
                                            "calls")
+
+
+def subscriber_change_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Notices of changed phone numbers, plans and statuses, from the change stream."""
+    path, checkpoint = _folder(spark, "change-notices")
+    source = _dump_stream(spark, tables, feeds.CHANGE_FEED)
+    _await(notices.start_change_notices(source, path, checkpoint))
+    return spark.read.schema(notices.NOTICES).parquet(path)
