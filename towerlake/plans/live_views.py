@@ -81,4 +81,4 @@ def subscriber_change_notices(spark: SparkSession, tables: str) -> DataFrame:
     path, checkpoint = _folder(spark, "change-notices")
     source = _dump_stream(spark, tables, feeds.CHANGE_FEED)
     _await(notices.start_change_notices(source, path, checkpoint))
-    return spark.read.schema(notices.NOTICES).parquet(path)
+    return spark.read.parquet(path).drop("batch_id")
