@@ -5,6 +5,8 @@ import json
 import os
 import tempfile
 
+from towerlake.operators import cdc
+from towerlake.plans import billing, live_views
 from towerlake.sources import feeds
 from towerlake.streaming import live
 from tests.helpers import feed
@@ -56,3 +58,17 @@ def test_dedup_keeps_the_earliest_message_across_batches(spark):
     assert batch("1", 10, t, 1) == [(10, 1)]
     assert batch("2", 11, t + dt.timedelta(hours=1), 2) == [(10, 1)]       # later redelivery
     assert batch("3", 5, t - dt.timedelta(hours=1), 3) == [(5, 3)]         # earlier message wins
+
+
+def test_bills_after_a_history_of_zero_give_an_infinite_ratio(spark, tmp_path):
+    def bill(number, amount, day):
+        return json.dumps({"op": "c", "ts_ms": number, "after": {
+            "bill_id": number, "subscriber_id": 1, "amount": amount,
+            "bill_date": int(dt.datetime(2026, 3, day, tzinfo=dt.UTC).timestamp() * 1e6)}})
+
+    # made-up bills: a free first month, then one that costs something and one that does not
+    feed(spark, cdc.BILLS_TOPIC, [bill(1, "0.00", 1), bill(2, "9.50", 5), bill(3, "0.00", 6)]
+         ).write.parquet(f"{tmp_path}/change_feed.parquet")
+    for alerts in (live_views.billing_alerts, billing.billing_alerts_batch):
+        assert [(r.bill_id, r.history_mean, r.ratio) for r in alerts(spark, str(tmp_path)).collect()
+                ] == [(2, 0.0, float("inf"))]

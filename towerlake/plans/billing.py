@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.operators import cdc
@@ -80,10 +80,15 @@ def billing_alert_history(bills: DataFrame, cutoff: str) -> DataFrame:
             .agg(F.avg(F.col("amount").cast("double")).alias("history_mean")))
 
 
+def ratio_to_mean(amount: Column, mean: Column) -> Column:
+    """How many times ``mean`` an amount is; infinite where the mean is zero."""
+    return F.when(mean == 0, F.lit(float("inf"))).otherwise(amount.cast("double") / mean)
+
+
 def flag_large_bills(new_bills: DataFrame, history: DataFrame, factor: float = 2.0) -> DataFrame:
     """New bills above ``factor`` times the subscriber's historical mean."""
     joined = new_bills.join(history, "subscriber_id")
-    return (joined.withColumn("ratio", F.col("amount").cast("double") / F.col("history_mean"))
+    return (joined.withColumn("ratio", ratio_to_mean(F.col("amount"), F.col("history_mean")))
             .where(F.col("amount").cast("double") > F.lit(factor) * F.col("history_mean"))
             .select("bill_id", "subscriber_id", "amount", "bill_date", "history_mean", "ratio"))
 

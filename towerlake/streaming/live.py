@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.functions import is_uuid
 from towerlake.operators import cdc, cdr
-from towerlake.plans.billing import billing_alert_history
+from towerlake.plans.billing import billing_alert_history, ratio_to_mean
 from towerlake.session import use_utc
 from towerlake.sources.feeds import MESSAGE_KEY
 from towerlake.streaming.sinks import append_epochs, replace_rows
@@ -123,7 +123,7 @@ def start_billing_alerts(spark: SparkSession, source: DataFrame, bills: DataFram
     def prepare(batch: DataFrame) -> DataFrame:
         rows = batch.select("bill_id", "_f.subscriber_id", "_f.amount", "_f.bill_date")
         scored = (rows.join(history, "subscriber_id", "left")
-                  .withColumn("ratio", F.col("amount").cast("double") / F.col("history_mean")))
+                  .withColumn("ratio", ratio_to_mean(F.col("amount"), F.col("history_mean"))))
         alert = F.coalesce(F.col("amount").cast("double")
                            > F.lit(factor) * F.col("history_mean"), F.lit(False))
         return scored.select("bill_id", "subscriber_id", "amount", "bill_date", "history_mean",
