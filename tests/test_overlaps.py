@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from towerlake.operators.overlaps import open_elsewhere
 
@@ -29,3 +30,19 @@ def test_sweep_equals_all_pairs(spark, slice_seconds):
     table = spark.createDataFrame(rows, "k int, place string, s timestamp, e timestamp")
     got = open_elsewhere(table, "k", "place", "s", "e", slice_seconds).collect()
     assert sorted((r.k, r.s, str(r.e)) for r in got) == want
+
+
+def test_slices_of_one_key_are_shared_among_tasks(spark):
+    calls = spark.range(4000).select(
+        F.lit(1).alias("k"), F.when(F.col("id") % 2 == 0, "n").otherwise("s").alias("place"),
+        F.timestamp_seconds(F.col("id") * 60).alias("s"),
+        F.timestamp_seconds(F.col("id") * 60 + 90).alias("e"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = open_elsewhere(calls.repartition("k"), "k", "place", "s", "e")
+        shares = found.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sum(r["count"] for r in shares) == 3999
+    assert max(r["count"] for r in shares) < 2000

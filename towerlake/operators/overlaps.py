@@ -65,6 +65,8 @@ def open_elsewhere(intervals: DataFrame, key: str, place: str, start: str, end:
         F.col(place).alias("place"), F.col(end).alias("own_end"),
         F.timestamp_seconds(F.floor(F.unix_seconds(starts) / slice_seconds) * slice_seconds)
         .alias("slice"), F.lit(True).alias("own"))
+    # Rows that arrive grouped by key alone would keep all slices of a key in one task.
+    rows = rows.repartition(key, "slice")
     swept = _latest_ends(rows.unionByName(_carried_over(rows, key), allowMissingColumns=True),
                          [key, "slice"], "start")
     elsewhere = F.when(F.col("latest.place") != F.col("place"), F.col("latest.end")).otherwise(
