@@ -21,3 +21,12 @@ def feed(spark, topic: str, payloads: list, start_offset: int = 0, partition: in
 
 def by_offset(df):
     return {r["msg_offset"]: r.asDict() for r in df.collect()}
+
+
+class State:
+    """Keeps a group's streaming state in memory."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value

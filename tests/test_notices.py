@@ -2,12 +2,13 @@
 
 import json
 
+import pandas as pd
 import pytest
 
-from tests.helpers import feed
+from tests.helpers import State, feed
 from towerlake.operators import cdc
 from towerlake.sources import feeds
-from towerlake.streaming.notices import start_change_notices
+from towerlake.streaming.notices import find_changes, start_change_notices
 
 
 def _image(ts, phone="+1", plan="Prepaid", status="active", who=1):
@@ -50,3 +51,18 @@ def test_each_change_is_told_once_to_the_number_before(spark, tmp_path):
     for rows in (stored, handled):
         assert sorted((r.msg_offset, r.field, r.old_value, r.new_value, r.send_to)
                       for r in rows) == want
+
+
+def test_one_call_handles_many_subscribers():
+    def events(offset, status):
+        return pd.DataFrame([(who, 0, offset + who, offset, False, "+1", "Prepaid", status)
+                             for who in range(64, 128)],
+                            columns=["subscriber_id", "partition_id", "msg_offset", "changed",
+                                     "deleted", "phone_number", "plan_type", "status"])
+
+    state = State()
+    found = [pd.concat(find_changes((1,), iter([batch]), state))
+             for batch in (events(0, "active"), events(200, "suspended"))]
+    assert found[0].empty
+    assert list(found[1]["subscriber_id"]) == list(range(64, 128))
+    assert set(found[1]["old_value"]) == {"active"}

@@ -2,7 +2,8 @@
 
 The last known values of each subscriber are kept as state of the stream.  A notice
 goes to the phone number known before the change, so that the owner of an account
-learns when someone else takes it over.
+learns when someone else takes it over.  Calling Python costs about as much for one
+subscriber as for many, so those with neighbouring ids share one call and one state.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ MISSING = "NULL"
 """The changelog's word for a missing value."""
 NOTICES = ("subscriber_id int, partition_id int, msg_offset long, field string, old_value string, "
            "new_value string, send_to string, changed_at timestamp")
-_STATE = ("msg_offset long, partition_id int, changed long, phone_number string, "
-          "plan_type string, status string")
+NEIGHBOUR_BITS = 6
+"""Subscribers whose ids differ in these low bits only are handled together."""
+_STATE = ("subscriber_id array<int>, msg_offset array<long>, partition_id array<int>, "
+          "changed array<long>, phone_number array<string>, plan_type array<string>, "
+          "status array<string>")
+_EVENT = ["subscriber_id", "msg_offset", "partition_id", "changed", "deleted", *WATCHED]
+_UNKNOWN = (-2**63, -2**31, -2**63, *[MISSING] * len(WATCHED))
 _FOUND = NOTICES.replace("changed_at timestamp", "changed long")
 
 
@@ -40,35 +46,32 @@ def _same(a: str, b: str) -> bool:
 
 def find_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                  ) -> Iterator[pd.DataFrame]:
-    """Notices for one subscriber's new events, taken in the order of their offsets.
+    """Notices for neighbouring subscribers' new events, taken in the order of their offsets.
 
-    An event at or before the last offset is a repeated message, one with an older
-    time is stale; both change nothing.
+    An event at or before its subscriber's last offset is a repeated message, one with an
+    older time is stale; both change nothing.
     """
-    *last, newest, phone, plan, status = state.get if state.exists else (
-        -2**63, -2**31, -2**63, *[MISSING] * 3)
-    place, known, found = tuple(last), dict(zip(WATCHED, (phone, plan, status))), []
-    events = pd.concat(list(batches)).sort_values(["msg_offset", "partition_id"])
-    for event in events.to_dict("records"):
-        here = event["msg_offset"], event["partition_id"]
-        if here <= place:
+    states = {who: rest for who, *rest in zip(*state.get)} if state.exists else {}
+    found = []
+    events = pd.concat(list(batches))[_EVENT].sort_values(["msg_offset", "partition_id"])
+    for who, offset, partition, changed, deleted, *values in events.itertuples(index=False, name=None):
+        last_offset, last_partition, newest, *known = states.get(who, _UNKNOWN)
+        if (offset, partition) <= (last_offset, last_partition):
             continue
-        place = here
-        if event["changed"] < newest:
-            continue
-        newest = event["changed"]
-        if event["deleted"]:
-            known = dict.fromkeys(WATCHED, MISSING)
-            continue
-        send_to = None if known["phone_number"] == MISSING else known["phone_number"]
-        for field in WATCHED:
-            old, new = known[field], event[field]
-            if new == MISSING:
-                continue
-            if old != MISSING and not _same(old, new):
-                found.append((key[0], here[1], here[0], field, old, new, send_to, newest))
-            known[field] = new
-    state.update((*map(int, place), int(newest), *known.values()))
+        if changed >= newest:
+            newest = changed
+            if deleted:
+                known = [MISSING] * len(WATCHED)
+            else:
+                send_to = None if known[0] == MISSING else known[0]
+                for i, (field, old, new) in enumerate(zip(WATCHED, known, values)):
+                    if new == MISSING:
+                        continue
+                    if old != MISSING and not _same(old, new):
+                        found.append((who, partition, offset, field, old, new, send_to, changed))
+                    known[i] = new
+        states[who] = (offset, partition, newest, *known)
+    state.update(tuple(map(list, zip(*((who, *rest) for who, rest in states.items())))))
     yield pd.DataFrame(found, columns=[c.split()[0] for c in _FOUND.split(", ")])
 
 
@@ -83,8 +86,8 @@ def change_notices(messages: DataFrame) -> DataFrame:
         *cdc.SUBSCRIBERS.project(F.col("after")))
     events = events.withColumn("subscriber_id", F.when(F.col("deleted"), F.col("deleted_id"))
                                .otherwise(F.col("subscriber_id"))).where("subscriber_id <> 0")
-    return (events.select("subscriber_id", "partition_id", "msg_offset", "changed", "deleted", *WATCHED)
-            .groupBy("subscriber_id")
+    return (events.select(*_EVENT, F.shiftright("subscriber_id", NEIGHBOUR_BITS).alias("neighbours"))
+            .groupBy("neighbours")
             .applyInPandasWithState(find_changes, _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout)
             .withColumn("changed_at", F.timestamp_micros("changed")).drop("changed"))
 
