@@ -5,11 +5,13 @@ import json
 import os
 import tempfile
 
+import pandas as pd
+
 from towerlake.operators import cdc
 from towerlake.plans import billing, live_views
 from towerlake.sources import feeds
-from towerlake.streaming import live
-from tests.helpers import feed
+from towerlake.streaming import live, sessions
+from tests.helpers import State, feed
 
 
 def call(cid, sub, start):
@@ -72,3 +74,17 @@ def test_bills_after_a_history_of_zero_give_an_infinite_ratio(spark, tmp_path):
     for alerts in (live_views.billing_alerts, billing.billing_alerts_batch):
         assert [(r.bill_id, r.history_mean, r.ratio) for r in alerts(spark, str(tmp_path)).collect()
                 ] == [(2, 0.0, float("inf"))]
+
+
+def test_one_call_merges_sessions_of_many_subscribers():
+    def calls(minute):
+        at = pd.Timestamp("2024-01-02") + pd.Timedelta(minutes=minute)
+        return pd.DataFrame({"subscribers_id": range(16, 32), "call_start": [at] * 16})
+
+    state, update = State(), sessions.session_updater(30 * 60)
+    first, second, bridge = (pd.concat(update((1,), iter([calls(minute)]), state))
+                             for minute in (0, 40, 20))
+    assert len(first) == len(second) == 16
+    kept = bridge[~bridge["deleted"]]
+    assert sorted(kept["subscribers_id"]) == list(range(16, 32)) and set(kept["calls"]) == {3}
+    assert sorted(bridge[bridge["deleted"]]["subscribers_id"]) == list(range(16, 32))

@@ -7,8 +7,9 @@ plus a tombstone for every session absorbed by a merge, so the sink can
 replace them.  A call covers ``[call_start, call_start + gap)``; calls whose
 covers overlap, directly or through other calls, form one session.
 
-State grows with the sessions of a subscriber (no watermark bounds it); the
-per-subscriber work is a sort of that subscriber's sessions, in pandas.
+State grows with the sessions of a subscriber (no watermark bounds it).  Calling
+Python costs about as much for one subscriber as for many, so those with
+neighbouring ids share one call and one state.
 """
 
 from __future__ import annotations
@@ -16,41 +17,36 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Ship this module's functions to Python workers by value, so executors need
-# only pandas and numpy, not an installed copy of this package.
+# only pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SESSION_OUTPUT = ("subscribers_id int, session_start timestamp, session_end timestamp, "
-                  "calls long, deleted boolean")
-SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
-
-
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
-                   gap_us: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals (first start, last start, calls) whose covers overlap."""
-    order = np.lexsort((lasts, starts))
-    starts, lasts, counts = starts[order], lasts[order], counts[order]
-    out_s, out_l, out_c = [], [], []
-    for s, last, c in zip(starts.tolist(), lasts.tolist(), counts.tolist()):
-        if out_s and s < out_l[-1] + gap_us:
-            out_l[-1] = max(out_l[-1], last)
-            out_c[-1] += c
-        else:
-            out_s.append(s)
-            out_l.append(last)
-            out_c.append(c)
-    return (np.array(out_s, dtype=np.int64), np.array(out_l, dtype=np.int64),
-            np.array(out_c, dtype=np.int64))
+NEIGHBOUR_BITS = 4
+"""Subscribers whose ids differ in these low bits only are handled together."""
+SESSION_OUTPUT = "subscribers_id int, started long, ended long, calls long, deleted boolean"
+SESSION_STATE = ("subscribers array<int>, starts array<long>, lasts array<long>, "
+                 "counts array<long>")
+
+Session = tuple[int, int, int, int]
+"""Subscriber, first start, last start (both in microseconds) and number of calls."""
 
 
-def _to_ts(us: np.ndarray) -> pd.Series:
-    return pd.to_datetime(pd.Series(us, dtype="int64"), unit="us")
+def merge_sessions(sessions: list[Session], gap_us: int) -> list[Session]:
+    """Merge the sessions of each subscriber whose covers overlap."""
+    merged = []
+    for who, start, last, calls in sorted(sessions):
+        if merged and merged[-1][0] == who and start < merged[-1][2] + gap_us:
+            _, first, latest, before = merged[-1]
+            merged[-1] = (who, first, max(latest, last), before + calls)
+        else:
+            merged.append((who, start, last, calls))
+    return merged
 
 
 def session_updater(gap_seconds: int):
@@ -58,39 +54,29 @@ def session_updater(gap_seconds: int):
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            old_s, old_l, old_c = (np.array(x, dtype=np.int64) for x in state.get)
-        else:
-            old_s = old_l = old_c = np.array([], dtype=np.int64)
-        new = [b["call_start"].astype("datetime64[us]").astype("int64").to_numpy()
-               for b in batches]
-        t = np.concatenate(new) if new else np.array([], dtype=np.int64)
-        s, last, c = merge_sessions(np.concatenate([old_s, t]), np.concatenate([old_l, t]),
-                                    np.concatenate([old_c, np.ones(len(t), dtype=np.int64)]),
-                                    gap_us)
-        state.update((s.tolist(), last.tolist(), c.tolist()))
-        before = set(zip(old_s.tolist(), old_l.tolist(), old_c.tolist()))
-        changed = [i for i, row in enumerate(zip(s.tolist(), last.tolist(), c.tolist()))
-                   if row not in before]
-        gone = sorted(set(old_s.tolist()) - set(s.tolist()))
-        sub = key[0]
-        rows = pd.DataFrame({
-            "subscribers_id": [sub] * (len(changed) + len(gone)),
-            "session_start": pd.concat([_to_ts(s[changed]), _to_ts(np.array(gone, dtype=np.int64))],
-                                       ignore_index=True),
-            "session_end": pd.concat([_to_ts(last[changed] + gap_us),
-                                      pd.Series([pd.NaT] * len(gone), dtype="datetime64[us]")],
-                                     ignore_index=True),
-            "calls": np.concatenate([c[changed], np.zeros(len(gone), dtype=np.int64)]),
-            "deleted": [False] * len(changed) + [True] * len(gone),
-        })
-        yield rows
+        old = list(zip(*state.get)) if state.exists else []
+        new = []
+        for calls in batches:
+            starts = calls["call_start"].astype("datetime64[us]").astype("int64").tolist()
+            new += [(who, at, at, 1) for who, at in zip(calls["subscribers_id"].tolist(), starts)]
+        sessions = merge_sessions(old + new, gap_us)
+        state.update(tuple(map(list, zip(*sessions))))
+        changed = [(who, start, last + gap_us, calls, False)
+                   for who, start, last, calls in set(sessions).difference(old)]
+        gone = {s[:2] for s in old}.difference(s[:2] for s in sessions)
+        yield pd.DataFrame(changed + [(who, start, start, 0, True) for who, start in gone],
+                           columns=["subscribers_id", "started", "ended", "calls", "deleted"])
 
     return update
 
 
 def session_changes(calls: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Streaming session changes of ``calls`` (``subscribers_id``, ``call_start``)."""
-    return (calls.select("subscribers_id", "call_start").groupBy("subscribers_id")
-            .applyInPandasWithState(session_updater(gap_seconds), SESSION_OUTPUT, SESSION_STATE,
-                                    "update", GroupStateTimeout.NoTimeout))
+    changes = (calls.select("subscribers_id", "call_start",
+                            F.shiftright("subscribers_id", NEIGHBOUR_BITS).alias("neighbours"))
+               .groupBy("neighbours")
+               .applyInPandasWithState(session_updater(gap_seconds), SESSION_OUTPUT, SESSION_STATE,
+                                       "update", GroupStateTimeout.NoTimeout))
+    return changes.select("subscribers_id", F.timestamp_micros("started").alias("session_start"),
+                          F.when(~F.col("deleted"), F.timestamp_micros("ended")).alias("session_end"),
+                          "calls", "deleted")
