@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from towerlake.operators import cdc
 from towerlake.plans import daily
 from towerlake.plans.views import SUBSCRIBER_COLUMNS
-from towerlake.session import shared_dir, use_utc
-from towerlake.storage import Layout
+from towerlake.session import run_folder, shared_dir, use_utc
+from towerlake.storage import Layout, replace_partitions
 
 ERASED = "NULL"
 """The changelog's word for a missing value."""
@@ -37,17 +37,29 @@ def last_deletes(spark: SparkSession, layout: Layout) -> DataFrame:
             .agg(F.max(F.struct("ts_ms", "msg_offset")).alias("deleted")))
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _rewrite(rows: DataFrame, changed: Column, new: dict[str, Column], partition: str,
              write: Callable[[DataFrame, list], None]) -> list:
     """Set ``new`` values where ``changed`` holds, in the partitions that have such rows.
 
-    The rows are stored before the write, which replaces what they were read from.
+    The rows are stored before the write, which replaces what they were read from: as
+    Parquet, much smaller than a checkpoint.  That copy is removed, as it names people.
     """
     touched = [r[0] for r in rows.where(changed).select(partition).distinct().collect()]
     if touched:
         inside = rows.where(F.col(partition).isin(touched)).withColumn("changed", changed)
-        write(inside.withColumns({name: F.when(F.col("changed"), value).otherwise(F.col(name))
-                                  for name, value in new.items()}).checkpoint(), touched)
+        folder = run_folder(rows.sparkSession, "rewritten")
+        try:
+            (inside.withColumns({name: F.when(F.col("changed"), value).otherwise(F.col(name))
+                                 for name, value in new.items()}).write.parquet(folder))
+            write(rows.sparkSession.read.parquet(folder), touched)
+        finally:
+            _remove(rows.sparkSession, folder)
     return touched
 
 
@@ -85,7 +97,9 @@ def erase_from_silver(spark: SparkSession, layout: Layout, deletes: DataFrame) -
     erased = F.coalesce(~F.array_contains("held", F.col("subscriber_name")), F.lit(False))
 
     def write(rows: DataFrame, days: list) -> None:
-        daily.overwrite_days(rows.select(*stored.columns), layout.path("silver"), days, ["call_id"])
+        # The rows still lie together by day, as they were stored: sorting needs no shuffle.
+        replace_partitions(rows.select(*stored.columns).sortWithinPartitions("call_date", "call_id"),
+                           layout.path("silver"), "call_date", days)
 
     return _rewrite(stored.join(names, "subscribers_id", "left"), erased,
                     {"subscriber_name": F.col("newest")}, "call_date", write)
