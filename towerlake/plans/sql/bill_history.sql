@@ -5,7 +5,7 @@ FROM (
          amount, bill_date
   FROM current_bills
   UNION ALL
-  SELECT DISTINCT bill_id, subscriber_id, amount, CAST(bill_date AS TIMESTAMP)
+  SELECT DISTINCT bill_id, subscriber_id, amount, timezone('UTC', bill_date)
   FROM bill_archive WHERE bill_id NOT IN (SELECT bill_id FROM current_bills)
 )
 WHERE bill_date IS NOT NULL

@@ -16,7 +16,7 @@ WITH committed AS (
   QUALIFY row_number() OVER (PARTITION BY subscriber_id
                              ORDER BY ts_ms DESC, msg_offset DESC, partition_id DESC) = 1
 ), source AS (
-  SELECT * FROM subscriber_snapshot WHERE CAST(snapshot_at AS TIMESTAMP) = TIMESTAMP '${snapshot_at}'
+  SELECT * FROM subscriber_snapshot WHERE timezone('UTC', snapshot_at) = TIMESTAMP '${snapshot_at}'
 ), compared AS (
   SELECT coalesce(s.subscriber_id, c.subscriber_id) AS subscriber_id,
     CASE WHEN c.subscriber_id IS NULL THEN 'not_captured'
