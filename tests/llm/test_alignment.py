@@ -85,6 +85,22 @@ def test_windows_are_forgotten_without_changing_results(files, monkeypatch):
     assert first == again and first[1] == (0, 0, "")
 
 
+def test_known_windows_are_not_encoded_again(files, monkeypatch):
+    aligner = token_alignment.WindowAligner(*files)
+    want = [r[:3] for r in aligner.align(aligner.encode(["some words here", "here some"]))]
+    monkeypatch.setattr(aligner, "_bytes", None)
+    assert [r[:3] for r in aligner.align(aligner.encode(["some words here", "here some"]))] == want
+    assert len(aligner.encode(["words here some words"])[0])
+
+
+def test_white_space_of_all_kinds_around_blanks(spark, files):
+    draw = random.Random(4)
+    parts = ["a", "b's", "'s", "12", "é", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u3000"]
+    rows = [(i, "".join(draw.choices(parts, k=draw.randint(1, 12)))) for i in range(300)]
+    got = token_alignment.align(spark.createDataFrame(rows, "doc_id long, text string"), *files)
+    assert sorted(map(tuple, got.collect())) == sorted(_plain(rows, files))
+
+
 def test_odd_rows(odd_documents, no_documents, files, rows):
     got = token_alignment.align(odd_documents, *files)
     assert got.count() == len(rows)

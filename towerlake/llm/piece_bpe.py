@@ -100,8 +100,8 @@ class PieceVocabulary:
         longest = max(map(len, blanks), default=1)
         equal = len(blanks) == longest and len({model.get_score(ids[b]) for b in blanks[1:]}) <= 1
         long_run = f"{SPACE}{{{longest}}}(?={SPACE})|" if equal and longest > 1 else ""
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in ids)
-        self.words = re.compile(".+" if crossing else f"{long_run}{SPACE}*[^{SPACE}]+|{SPACE}+",
+        self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in ids)
+        self.words = re.compile(".+" if self.crossing else f"{long_run}{SPACE}*[^{SPACE}]+|{SPACE}+",
                                 re.DOTALL)
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,16 +1,18 @@
 """Which tokens of two tokenizers cover the same bytes, and how often over a corpus.
 
-Both token sequences of a text cover the same bytes.  Where a token of each
-ends right before one that starts with a space, the text falls into windows,
-mostly single words.  Windows come again all the time, so each process aligns
-a window once and looks it up by its token ids from then on.
+No token of either kind reaches from a visible character into the blanks behind
+it, so the text falls into windows there, mostly single words, each with tokens of
+its own.  Windows come again all the time, so each process encodes and aligns a
+window once and looks it up by its text from then on.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.llm.corpus import read_table, small_batches, texts, tokenizer_file
-from towerlake.llm.piece_bpe import SPACE, gather, piece_encoder
+from towerlake.llm.piece_bpe import SPACE, gather, piece_vocabulary
 from towerlake.llm.vocabulary import load_vocabulary
 from towerlake.session import run_folder
 
 KNOWN_IDS = 2_000_000
 """Token ids in known windows after which a process forgets them and starts anew."""
+WINDOWS = re.compile(r" ++[^ ]++(?:(?<=\s) ++[^ ]++)*+(?: ++\Z)?| +")
+"""Blanks and what follows them; other white space takes the next blanks in as well."""
 BROADCAST_PAIRS = 1_000_000
 """Most id pairs that are sent to every executor; more are joined by a shuffle."""
 
@@ -36,13 +40,12 @@ _SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int
 
 
 class _Side:
-    """Byte lengths and space marks of one tokenizer's tokens."""
+    """Bytes of one tokenizer's tokens, and their lengths."""
 
     def __init__(self, tokens: dict[int, bytes]) -> None:
         size = max(tokens) + 1
         self.tokens = [tokens.get(i, b"") for i in range(size)]
         self.sizes = np.array([len(t) for t in self.tokens], dtype=np.int64)
-        self.marked = np.array([t.startswith(b" ") for t in self.tokens])
 
     def spells(self, ids: np.ndarray, text: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())) == text
@@ -52,41 +55,78 @@ class WindowAligner:
     """Aligns batches of texts, keeping the windows seen before."""
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
-        self._bytes, self._pieces = load_vocabulary(byte_file), piece_encoder(piece_file)
+        self._bytes, self._pieces = load_vocabulary(byte_file), piece_vocabulary(piece_file)
         self._a = _Side(self._bytes.token_bytes)
-        self._b = _Side(dict(enumerate(self._pieces.vocabulary.token_bytes)))
+        self._b = _Side(dict(enumerate(self._pieces.token_bytes)))
+        self._windows = re.compile(".+", re.DOTALL) if self._pieces.crossing else WINDOWS
         self._second_names = 2 * len(self._a.tokens)
         self._names = [f"{sign}{i}" for side, opening in ((self._a, ";"), (self._b, "|"))
                        for i in range(len(side.tokens)) for sign in (",", opening)]
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[tuple[bytes, bytes], int] = {}
+        self._number: dict[str, int] = {}
         self._groups: list[str] = []
         self._ids = 0
-        self._counts = np.empty((0, 3), dtype=np.int64)
+        self._counts = np.empty((0, 5), dtype=np.int64)
         self._links = np.empty(0, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both token sequences of each text; none where they do not spell the same bytes.
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of each text's windows, good until the next call.
 
-        A text that holds the piece vocabulary's space sign itself is such a case.
+        There are none where the two token sequences do not spell the text alike, as
+        for one that holds the piece vocabulary's space sign itself.
         """
-        none = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.uint32)
+        if self._ids > KNOWN_IDS:
+            self._forget()
+        split = [self._windows.findall(f" {text}") if text else [] for text in texts]
+        if new := list(set(chain.from_iterable(split)) - self._number.keys()):
+            self._learn(new)
         found = []
-        for text, b in zip(texts, self._pieces.encode(texts)):
-            spaced = f" {text}".encode()
-            a = self._bytes.encode(f" {text}") if text and SPACE not in text else none[0]
-            same = len(a) and self._a.spells(a, spaced) and self._b.spells(b, spaced)
-            found.append((a, b) if same else none)
+        for windows in split:
+            numbers = np.fromiter(map(self._number.__getitem__, windows), np.int64, len(windows))
+            found.append(numbers[:0] if (numbers < 0).any() else numbers)
         return found
 
-    def _learn(self, windows: list[tuple[bytes, bytes]]) -> None:
+    def _learn(self, windows: list[str]) -> None:
+        """Encode and align new windows; those not spelled alike get the number -1."""
+        self._number.update(dict.fromkeys(windows, -1))
+        windows = [w for w in windows if SPACE not in w]
+        # White space at the end would join the blanks of the next window.
+        blank_end = [w for w in windows if w[-1].isspace()]
+        windows = [w for w in windows if not w[-1].isspace()]
+        a = [self._bytes.encode(text) for text in ("".join(windows), *blank_end)]
+        windows += blank_end
+        if not windows:
+            return
+        words = [self._pieces.words.findall(w.replace(" ", SPACE)) for w in windows]
+        b, word_sizes = self._pieces.merge_words(list(chain.from_iterable(words)))
+        sides, data = [np.concatenate(a), b], [w.encode() for w in windows]
+        ends = np.cumsum([len(d) for d in data])
+        last_a = np.searchsorted(np.cumsum(self._a.sizes[sides[0]]), ends) + 1
+        last_b = np.cumsum(word_sizes)[np.cumsum([len(w) for w in words]) - 1]
+        sizes = np.diff(np.column_stack([last_a, last_b]), axis=0, prepend=0)
+        alike = np.array([self._a.spells(sides[0][i - n:i], d) and self._b.spells(b[j - m:j], d)
+                          for i, j, (n, m), d in zip(last_a, last_b, sizes, data)]
+                         if not self._spelled(sides, last_b, ends, data) else [True] * len(data))
+        self._ids += int(sizes.sum())
+        if alike.any():
+            first = len(self._groups)
+            self._align_windows([ids[np.repeat(alike, n)] for ids, n in zip(sides, sizes.T)],
+                                sizes[alike])
+            self._number.update(zip(compress(windows, alike), range(first, len(self._groups))))
+
+    def _spelled(self, sides: list[np.ndarray], last_b: np.ndarray, ends: np.ndarray,
+                 data: list[bytes]) -> bool:
+        """Whether both sides spell every window, asked of all windows at once."""
+        text = b"".join(data)
+        return (self._a.spells(sides[0], text) and self._b.spells(sides[1], text)
+                and np.array_equal(np.cumsum(self._b.sizes[sides[1]])[last_b - 1], ends))
+
+    def _align_windows(self, sides: list[np.ndarray], sizes: np.ndarray) -> None:
         """Align new windows, which lie one behind the other like a single text."""
-        sides = [np.frombuffer(b"".join(part), dtype=np.uint32) for part in zip(*windows)]
         ends = [np.cumsum(side.sizes[ids]) for side, ids in zip((self._a, self._b), sides)]
-        window_ends = np.cumsum([len(a) // 4 for a, _ in windows])
-        borders = ends[0][window_ends - 1]
+        borders = ends[0][np.cumsum(sizes[:, 0]) - 1]
         # Between two neighbouring ends lies one token of each side: they overlap just there.
         cuts = np.sort(np.concatenate(ends), kind="stable")
         cuts = cuts[np.append(cuts[:-1] != cuts[1:], True)]
@@ -96,13 +136,11 @@ class WindowAligner:
         counts = np.diff(np.column_stack([parts, links]), axis=0, prepend=0)
         first = len(self._links) + links - counts[:, 1]
         names, start = self._written(sides, in_a + 1, in_b + 1), 0
-        for end in (window_ends + np.cumsum([len(b) // 4 for _, b in windows])).tolist():
+        for end in np.cumsum(sizes.sum(axis=1)).tolist():
             self._groups.append("".join(names[start:end]))
             start = end
-        self._number.update(zip(windows, range(len(self._number), len(self._groups))))
-        self._counts = np.concatenate([self._counts, np.column_stack([counts, first])])
+        self._counts = np.concatenate([self._counts, np.column_stack([counts, first, sizes])])
         self._links = np.append(self._links, (pairs[0] << 32) + pairs[1])
-        self._ids += sum(map(len, sides))
 
     def _written(self, sides: list[np.ndarray], a_ends: np.ndarray, b_ends: np.ndarray
                  ) -> list[str]:
@@ -118,37 +156,18 @@ class WindowAligner:
             shift = self._second_names
         return list(map(self._names.__getitem__, order.tolist()))
 
-    def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
-        """For each text: groups, links, their digest, and the distinct id pairs with counts."""
-        if self._ids > KNOWN_IDS:
-            self._forget()
-        a, b = (np.concatenate(side) for side in zip(*encoded))
-        starts = [np.cumsum(side.sizes[ids]) - side.sizes[ids]
-                  for side, ids in ((self._a, a), (self._b, b))]
-        marks = np.flatnonzero(self._a.marked[a]), np.flatnonzero(self._b.marked[b])
-        _, in_a, in_b = np.intersect1d(starts[0][marks[0]], starts[1][marks[1]],
-                                       assume_unique=True, return_indices=True)
-        from_a, from_b = marks[0][in_a], marks[1][in_b]
-        cuts_a, cuts_b = (np.append(4 * at, 4 * len(ids)).tolist()
-                          for at, ids in ((from_a, a), (from_b, b)))
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        windows = [(a_bytes[i:j], b_bytes[k:m]) for i, j, k, m in
-                   zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        if new := list(set(windows) - self._number.keys()):
-            self._learn(new)
-        numbers = np.fromiter(map(self._number.__getitem__, windows), np.int64, len(windows))
-        text_ends = np.cumsum([len(ids) for ids, _ in encoded])
-        start = 0
-        for end in np.searchsorted(from_a, text_ends).tolist():
-            own, start = numbers[start:end], end
+    def align(self, encoded: list[np.ndarray]) -> Iterator[tuple]:
+        """For each text: groups, links, their digest, the distinct id pairs with counts,
+        and the number of tokens of each side."""
+        for own in encoded:
             if not len(own):
-                yield 0, 0, "", [], [], []
+                yield 0, 0, "", [], [], [], 0, 0
                 continue
-            groups, links, first = self._counts[own].T
+            groups, links, first, n_a, n_b = self._counts[own].T
             pairs, times = np.unique(self._links[gather(first, links)], return_counts=True)
             text = "".join(map(self._groups.__getitem__, own.tolist()))
             yield (int(groups.sum()), int(links.sum()), hashlib.sha256(text[1:].encode()).hexdigest(),
-                   pairs >> 32, pairs & 0xFFFFFFFF, times)
+                   pairs >> 32, pairs & 0xFFFFFFFF, times, int(n_a.sum()), int(n_b.sum()))
 
 
 @lru_cache(maxsize=2)
@@ -162,11 +181,9 @@ def aligned_texts(documents: DataFrame, byte_file: str, piece_file: str) -> Data
         aligner = _aligner(byte_file, piece_file)
         for batch in small_batches(batches):
             encoded = aligner.encode(batch["text"].to_pylist())
-            columns = list(zip(*aligner.align(encoded))) if encoded else [[]] * 6
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array([len(a) for a, _ in encoded], pa.int64()),
-                 pa.array([len(b) for _, b in encoded], pa.int64()),
-                 *(pa.array(c, t) for c, t in zip(columns, _SCHEMA.types[3:]))], schema=_SCHEMA)
+            *columns, n_a, n_b = list(zip(*aligner.align(encoded))) if encoded else [[]] * 8
+            yield pa.record_batch([batch["doc_id"], *map(pa.array, (n_a, n_b, *columns),
+                                                         _SCHEMA.types[1:])], schema=_SCHEMA)
 
     return texts(documents).mapInArrow(run, ALIGNED)
 
