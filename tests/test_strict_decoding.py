@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import by_offset, feed
 from towerlake.functions import from_epoch_ms, is_uuid, json_map, parse_call_time
+from towerlake.operators import cdr
 from towerlake.operators.cdc import SUBSCRIBERS_TOPIC, decode_changes
 from towerlake.operators.graph import connected_components
 from towerlake.plans import quality
@@ -81,3 +82,20 @@ def test_lag_of_a_change_with_an_impossible_commit_time(spark, tmp_path):
         feed(spark, "telecom.public.subscribers", events[:3 if name == "change_feed" else 0]
              ).write.parquet(f"{tmp_path}/{name}.parquet")
     assert [r.max_lag_ms for r in quality.change_lag(spark, str(tmp_path)).collect()] == [3000]
+
+
+def test_complete_calls_are_read_as_strictly_as_others(spark):
+    # Made-up calls: complete ones, then the same without a call type.
+    complete = ('{"call_id":"a","subscribers_id":1,"call_start":"2026-03-02T00:00:01","call_end":"",'
+                '"duration_sec":2,"call_type":"sms","tower_id":3}')
+    partial = complete.replace('"call_type":"sms",', "")
+    tails = ["", " ", "x", "{}", ",{}", "]", "}", " ]"]
+    rows = spark.createDataFrame(
+        [("telecom.cdr", 0, i, None, text + tail) for i, (text, tail) in enumerate(
+            (text, tail) for text in (complete, partial) for tail in tails)],
+        "topic string, partition_id int, msg_offset long, broker_ts timestamp, payload string")
+    got = cdr.decode_cdr(rows).orderBy("msg_offset").collect()
+    reasons = [r.reject_reason for r in got]
+    assert reasons[:8] == reasons[8:] == [None, None] + ["malformed"] * 6
+    assert [(r.subscribers_id, r.call_type, r.tower_id) for r in (got[0], got[8])] == [
+        (1, "sms", 3), (1, None, 3)]
