@@ -103,3 +103,36 @@ def test_base64_amounts(spark):
     df = spark.createDataFrame([("LxI=",), ("0O4=",), ("AJxA",)], "a string")
     got = [r[0] for r in df.select(amount_from_text(F.col("a"), "base64")).collect()]
     assert got == [Decimal("120.50"), Decimal("-120.50"), Decimal("400.00")]
+
+
+def test_events_parsed_once_read_like_others(spark):
+    """A ``]`` in an event leaves it to the strict parse, which must find the same."""
+    tail = '"op":"u","source":{"ts_ms":5},"ts_ms":7'
+    # Made-up events, some of them faulty.
+    events = [
+        f'{{"before":null,"after":{{"subscriber_id":1,"name":"A \\"b\\" \\u00e9"}},{tail}}}',
+        f'{{"before":{{"subscriber_id":1}},"after":{{"subscriber_id":"2","join_date":1.50}},{tail}}}',
+        f'{{"after":{{"subscriber_id":3,"name":{{"a": [1.10, null]}},"status":null}},{tail}}}',
+        f'{{"before":"{{\\"subscriber_id\\":4}}","after":"{{\\"subscriber_id\\":5}}",{tail}}}',
+        f'{{"before":{{"subscriber_id":6}},"after":null,{tail}}}',
+        f'{{"after":{{}},{tail}}}',
+        '{"after":{"subscriber_id":7},"op":null,"source":{"ts_ms":5},"ts_ms":7}',
+        '{"after":{"subscriber_id":8},"op":"c","source":null,"ts_ms":7}',
+        '{"after":{"subscriber_id":9},"op":"c","source":{"ts_ms":5},"ts_ms":"7"}',
+        f'{{"after":{{"subscriber_id":10}},{tail}}} {{}}',
+        f"{{'after':{{'subscriber_id':11}},{tail}}}",
+        f'{{"op":"c","after":{{"subscriber_id":12}},"after":{{"subscriber_id":13}},{tail}}}',
+    ]
+    strict = [e.replace('"ts_ms":7', '"ts_ms":7,"x":"]"').replace('"ts_ms":"7"', '"ts_ms":"7","x":"]"')
+              for e in events]
+
+    def read(payloads):
+        return [(r.outcome, r.reject_reason, r.op, r.ts_ms, r.source_ts_ms, r.after, r.before)
+                for r in decode(spark, SUB, payloads).orderBy("msg_offset").collect()]
+
+    found = read(events)
+    assert found == read(strict)
+    assert [r[0] for r in found] == ["accepted", "rejected", "accepted", "accepted", "deleted",
+                                     "accepted", "accepted", "accepted", "rejected", "rejected",
+                                     "rejected", "accepted"]
+    assert (found[-1][2], found[-1][5]) == ("c", {"subscriber_id": "12"})
